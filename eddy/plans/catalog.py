@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eddy.plans import alerts, text
+from eddy.plans import alerts, partitions, people, readings, rules, text
 
 QUERIES = {
     "keyed_alerts": alerts.keyed_alerts,
@@ -18,4 +18,33 @@ QUERIES = {
     "approx_heavy_words": text.approx_heavy_words,
     "approx_distinct_words_per_hour": text.approx_distinct_words_per_hour,
     "text_round_trip": text.text_round_trip,
+    "tumbling_counts": readings.tumbling_counts,
+    "latest_reading_per_sensor": readings.latest_reading_per_sensor,
+    "late_arrival_report": readings.late_arrival_report,
+    "key_skew_report": readings.key_skew_report,
+    "approx_reading_quantiles": readings.approx_reading_quantiles,
+    "approx_distinct_sensors_per_hour": readings.approx_distinct_sensors_per_hour,
+    "rule_match": rules.rule_match,
+    "rule_membership": rules.rule_membership,
+    "rule_history": rules.rule_history,
+    "rule_follow_ups": rules.rule_follow_ups,
+    "matched_events_per_window": rules.matched_events_per_window,
+    "rule_snapshot_at": rules.rule_snapshot_at,
+    "rule_snapshot_map": rules.rule_snapshot_map,
+    "rule_table_upsert": rules.rule_table_upsert,
+    "name_age_entries": people.name_age_entries,
+    "people_lookup_map": people.people_lookup_map,
+    "people_dimension_upsert": people.people_dimension_upsert,
+    "probe_miss_report": people.probe_miss_report,
+    "broadcast_lookup_job": people.broadcast_lookup_job,
+    "hash_partition": partitions.hash_partition,
+    "route_by_id": partitions.route_by_id,
+    "gather_single": partitions.gather_single,
+    "scatter_random": partitions.scatter_random,
+    "rebalance_round_robin": partitions.rebalance_round_robin,
+    "resize_partitions_down": partitions.resize_partitions_down,
+    "resize_partitions_up": partitions.resize_partitions_up,
+    "replication_job": partitions.replication_job,
+    "partition_job": partitions.partition_job,
+    "partition_report": partitions.partition_report,
 }
