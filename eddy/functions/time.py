@@ -41,3 +41,8 @@ def floor_time(ts: Column, width: str | int | float) -> Column:
 def plus(ts: Column, duration: str | int | float) -> Column:
     """``ts`` shifted by ``duration`` (exact, in microseconds)."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros_of(duration)))
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar day of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_UNITS["day"])).cast("int"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.time import utc_day
+
 from eddy.functions.text import format_pair
 from eddy.operators.lookup import dimension, enrich, entries, single_map
 from eddy.session import new_folder
@@ -52,7 +54,7 @@ def probe_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
     names = load_table(spark, base_dir, "people").select("name").distinct()
     probes = load_table(spark, base_dir, "name_probes")
     hit = enrich(probes.select("probed_at", "name"), names, on="name")
-    return (hit.groupBy(F.to_date("probed_at").alias("day"))
+    return (hit.groupBy(utc_day(F.col("probed_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("probes"), F.count(F.when(F.col("found"), True)).alias("found"),
                  F.count(F.when(~F.col("found"), True)).alias("missed"),
                  F.count(F.when(F.col("name").isNull(), True)).alias("null_names")))

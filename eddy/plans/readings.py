@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.time import floor_time
+
+from eddy.functions.time import floor_time, utc_day
 from eddy.operators.reports import approx_quantiles, latest_per_key, one_per_id, share_report, tumbling_aggregate
 from eddy.sources.tables import load_table
 
@@ -45,7 +46,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     delay_us = F.unix_micros("arrived_at") - F.unix_micros("recorded_at")
     late = r.where(delay_us > F.lit(LATE_AFTER_SECONDS * 1_000_000))
     late = one_per_id(late.select("reading_id", "sensor_key", "recorded_at", "arrived_at"), "reading_id")
-    return (late.groupBy("sensor_key", F.to_date("arrived_at").alias("day"))
+    return (late.groupBy("sensor_key", utc_day(F.col("arrived_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("late_readings"),
                  F.max(F.floor((F.unix_micros("arrived_at") - F.unix_micros("recorded_at")) / 1_000_000))
                  .cast("long").alias("max_delay_s")))
