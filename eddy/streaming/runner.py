@@ -9,6 +9,7 @@ nothing: the Parquet file sink commits each micro-batch exactly once, and
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,8 +22,6 @@ from eddy.operators.reports import latest_per_key
 from eddy.session import ROCKSDB_PROVIDER, new_folder
 from eddy.sources.tables import SCHEMAS, table_path
 
-#: Longest wait for one drained run, in seconds.
-RUN_TIMEOUT = 1800
 BATCH_COLUMN = "batch_id"
 
 
@@ -68,26 +67,52 @@ def replay_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-          timeout: float = RUN_TIMEOUT) -> StreamingQuery:
-    """Run ``writer`` until every file present at start is processed, then return the stopped query."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+          every: str | None = None) -> StreamingQuery:
+    """Run ``writer`` until every file present at start is processed and committed, then stop it.
+
+    Waiting for the data rather than for the query to end also covers
+    processing-time state, whose runs would otherwise keep scheduling empty
+    micro-batches. With ``every`` (e.g. ``"1 second"``) micro-batches run on
+    that processing-time cadence instead of as one bounded run.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     query = w.start(path) if path else w.start()
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout} s")
+    try:
+        if every:
+            _until_idle(query)
+        else:
+            query.processAllAvailable()
+    finally:
+        if query.isActive:
+            query.stop()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
+def _until_idle(query: StreamingQuery, poll: float = 0.5) -> None:
+    """Wait until a micro-batch has run and the sources report no further data.
+
+    Processing-time state keeps running clean-up batches without input, so
+    the query never goes quiet on its own.
+    """
+    while query.isActive:
+        status = query.status
+        if not status["isDataAvailable"] and query.lastProgress is not None:
+            return
+        if query.exception() is not None:
+            return
+        time.sleep(poll)
+
+
 def write_files(stream: DataFrame, folders: JobFolders, mode: str = "append",
-                partition_by: Sequence[str] = ()) -> StreamingQuery:
+                partition_by: Sequence[str] = (), every: str | None = None) -> StreamingQuery:
     """Append a stream to Parquet files at ``folders.output`` and drain it."""
     writer = stream.writeStream.format("parquet").outputMode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return drain(writer, folders.checkpoint, folders.output)
+    return drain(writer, folders.checkpoint, folders.output, every)
 
 
 def write_batches(stream: DataFrame, folders: JobFolders, handle: Callable[[DataFrame, int], DataFrame],
