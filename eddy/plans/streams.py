@@ -20,6 +20,7 @@ from eddy.plans.readings import _hits
 from eddy.sources.tables import load_table
 from eddy.streaming.runner import (JobFolders, current_view, drain, read_output, replay_table, use_state_store,
                                    write_batches, write_files)
+from eddy.streaming.rules import RuleJobFolders, read_follow_ups, read_matches, run_rule_job
 from eddy.streaming.wallclock import wall_clock_alerts
 from eddy.streaming.windows import flush_tail, read_windows
 
@@ -145,3 +146,26 @@ def wall_clock_expiring_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.concat(F.col("sensor_key"), F.lit(KEYED_LABEL_SUFFIX)).alias("label"))
     write_files(out, folders, every="1 second")
     return read_output(spark, folders)
+
+
+def _rule_job(spark: SparkSession, base_dir: str, name: str, live: bool = False):
+    folders = RuleJobFolders.fresh(spark, name)
+    run_rule_job(spark, replay_table(spark, base_dir, "rule_updates"), replay_table(spark, base_dir, "order_events"),
+                 folders, live=live)
+    return folders
+
+
+def rule_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two streams, rule changes and order events: matches written per micro-batch, follow-ups beside them."""
+    return read_matches(spark, _rule_job(spark, base_dir, "rule-match-job")).select(
+        "event_id", "event_ts", "order_key", "rule_seq", "rule_value")
+
+
+def stream_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow-ups two seconds of event time after each streamed match, reading the rule table then in force."""
+    return read_follow_ups(spark, _rule_job(spark, base_dir, "rule-follow-ups"))
+
+
+def live_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow-ups at processing time plus two seconds, reading every rule change received by then."""
+    return read_follow_ups(spark, _rule_job(spark, base_dir, "live-follow-ups", live=True))
