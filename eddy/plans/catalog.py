@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eddy.plans import alerts, partitions, people, readings, rules, text
+from eddy.plans import alerts, ingest, partitions, people, readings, rules, stream_alerts, streams, text
 
 QUERIES = {
     "keyed_alerts": alerts.keyed_alerts,
@@ -47,4 +47,22 @@ QUERIES = {
     "replication_job": partitions.replication_job,
     "partition_job": partitions.partition_job,
     "partition_report": partitions.partition_report,
+    "ingest_readings": ingest.ingest_readings,
+    "ingest_order_events": ingest.ingest_order_events,
+    "stream_keyed_alerts": stream_alerts.stream_keyed_alerts,
+    "keyed_alert_job": stream_alerts.keyed_alert_job,
+    "global_alert_job": stream_alerts.global_alert_job,
+    "stream_sharded_global_alerts": stream_alerts.stream_sharded_global_alerts,
+    "wall_clock_expiring_alerts": streams.wall_clock_expiring_alerts,
+    "table_replay_stream": streams.table_replay_stream,
+    "stream_word_count": streams.stream_word_count,
+    "socket_word_count_job": streams.socket_word_count_job,
+    "processing_time_word_count": streams.processing_time_word_count,
+    "stream_tumbling_counts": streams.stream_tumbling_counts,
+    "watermarked_tumbling_counts": streams.watermarked_tumbling_counts,
+    "stream_lookup": streams.stream_lookup,
+    "stream_route_by_id": streams.stream_route_by_id,
+    "rule_match_job": streams.rule_match_job,
+    "stream_rule_follow_ups": streams.stream_rule_follow_ups,
+    "live_rule_follow_ups": streams.live_rule_follow_ups,
 }
