@@ -102,7 +102,9 @@ def _expiring(x: DataFrame, keys: list[str], time: str, n: int, ttl) -> DataFram
     else:
         oldest = F.col(f"prev_{n - 1}")[time]
         cand = oldest.isNotNull() & (plus(oldest, ttl) > F.col(time))
-    x = x.withColumn("_cand", cand)
+    # The numbered hits feed four branches below; materialise them once in the
+    # shared checkpoint folder instead of recomputing scan, shuffle and windows.
+    x = x.withColumn("_cand", cand).checkpoint()
 
     per_bucket = x.groupBy(*part).agg(
         F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"),
@@ -115,7 +117,7 @@ def _expiring(x: DataFrame, keys: list[str], time: str, n: int, ttl) -> DataFram
             lambda acc, c: F.when(c >= acc, c + F.lit(n)).otherwise(acc),
         )
         exits.append(F.greatest(allowed - F.col("_hi") - F.lit(1), F.lit(0)).cast("int"))
-    per_bucket = per_bucket.withColumn("_exits", F.array(*exits))
+    per_bucket = per_bucket.withColumn("_exits", F.array(*exits)).checkpoint()
 
     states = _chain_states(per_bucket.select(*part, "_exits"), keys, n)
     firing = (
@@ -177,7 +179,7 @@ def _select_firings(candidates: DataFrame, part: list[str], n: int) -> DataFrame
             yield pdf.loc[keep, [*part, "_pos"]]
 
     chosen = ordered.mapInPandas(select, schema)
-    fired = candidates.join(chosen, on=[*part, "_pos"], how="inner")
+    fired = candidates.join(chosen, on=[*part, "_pos"], how="inner").checkpoint()
     keys = part[:-1]
     # alert_no: firings before this one in the same key, counted across buckets.
     numbered = number_rows(fired, keys, "_bucket", ["_pos"], pos="_k")

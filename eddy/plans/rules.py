@@ -45,8 +45,8 @@ def rule_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two seconds after each match: rule table version, size and the matched key's value."""
-    rules = _rules(spark, base_dir)
-    matches = match_events(rules, _events(spark, base_dir), keep=MATCH_COLUMNS)
+    rules = _rules(spark, base_dir).checkpoint()
+    matches = match_events(rules, _events(spark, base_dir), keep=MATCH_COLUMNS).checkpoint()
     return follow_ups(rules, matches, delay=FOLLOW_UP_DELAY)
 
 
