@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eddy.functions.time import bucket_index, micros_of, plus
-from eddy.operators.scan import grouped, number_rows
+from eddy.operators.scan import drop_repeats, grouped, number_rows
 
 #: Text that follows the key in a keyed alert's label ("exceeded the given threshold").
 KEYED_LABEL_SUFFIX = "超过指定阈值"
@@ -45,7 +45,9 @@ def _numbered_hits(df: DataFrame, keys: Sequence[str], value: str, time: str, ti
                    threshold, inclusive: bool, n: int, bucket: str, payload: Sequence[str],
                    distinct: bool) -> DataFrame:
     h = hits(df, value, threshold, inclusive).withColumn("_bucket", bucket_index(F.col(time), bucket))
-    h = grouped(h, keys, "_bucket", distinct_on=[tiebreak] if distinct else None)
+    h = grouped(h, keys, "_bucket")
+    if distinct:
+        h = drop_repeats(h, keys, "_bucket", [time, tiebreak], [tiebreak])
     cols = list(dict.fromkeys([*payload, time, tiebreak]))
     return number_rows(h, keys, "_bucket", [time, tiebreak], pos="_pos", lookback=n - 1, payload=cols)
 

@@ -17,8 +17,15 @@ from eddy.functions.time import floor_time, plus
 
 
 def one_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per ``id_col``: redelivered copies of a row count once."""
-    return df.dropDuplicates([id_col])
+    """One row per ``id_col``: redelivered copies of a row count once.
+
+    Rows sharing an id are identical copies, so this is a ``distinct`` over
+    the (already projected) columns: a hash aggregate that also drops copies
+    on the map side, rather than a sort-based ``first()`` per column.
+    """
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} is not a column")
+    return df.distinct()
 
 
 def tumbling_aggregate(df: DataFrame, time: str, size: str, keys: Sequence[str],
@@ -33,7 +40,7 @@ def tumbling_aggregate(df: DataFrame, time: str, size: str, keys: Sequence[str],
     x = df.withColumn("window_start", floor_time(F.col(time), size))
     group = [*keys, "window_start"]
     if id_col:
-        x = x.repartition(*group).dropDuplicates([*group, id_col])
+        x = x.repartition(*group).distinct()
     out = x.groupBy(*group).agg(*aggs)
     return out.select(*keys, "window_start", plus(F.col("window_start"), size).alias("window_end"),
                       *[c for c in out.columns if c not in group])

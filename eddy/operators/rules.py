@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import bucket_index, floor_time, plus
-from eddy.operators.scan import grouped, next_values, running_values
+from eddy.operators.scan import drop_repeats, grouped, next_values, running_values
 
 BUCKET = "1 minute"
 
 
-def distinct_changes(rules: DataFrame, seq: str = "rule_seq") -> DataFrame:
-    """One row per change: repeated deliveries of a ``seq`` count once."""
-    return rules.dropDuplicates([seq])
+def distinct_changes(rules: DataFrame) -> DataFrame:
+    """One row per change: repeated deliveries (identical rows) count once; a hash aggregate."""
+    return rules.distinct()
 
 
 def rule_history(rules: DataFrame, *, key: str = "rule_key", seq: str = "rule_seq", ts: str = "changed_at",
@@ -41,7 +41,7 @@ def rule_history(rules: DataFrame, *, key: str = "rule_key", seq: str = "rule_se
     the same time.
     """
     x = rules.withColumn("_bucket", bucket_index(F.col(ts), bucket))
-    x = grouped(x, [key], "_bucket", distinct_on=[seq])
+    x = drop_repeats(grouped(x, [key], "_bucket"), [key], "_bucket", [ts, seq], [seq])
     x = next_values(x, [key], "_bucket", [ts, seq], firsts={"valid_to": F.col(ts)})
     return x.select(seq, key, value, F.col(ts).alias("valid_from"), "valid_to")
 
@@ -69,7 +69,9 @@ def rules_in_force(rules: DataFrame, probes: DataFrame, *, probe_key: str, probe
     keep = [c for c in dict.fromkeys([*keep])]
     u = _tagged(rules, probes, rule_key, rule_seq, rule_ts, rule_value, probe_key, probe_ts, probe_id, keep)
     u = u.withColumn("_bucket", bucket_index(F.col("_ts"), bucket))
-    u = grouped(u, ["_key"], "_bucket", distinct_on=["_kind", "_seq"] if distinct else None)
+    u = grouped(u, ["_key"], "_bucket")
+    if distinct:
+        u = drop_repeats(u, ["_key"], "_bucket", ["_ts", "_kind", "_seq"], ["_kind", "_seq"])
     u = running_values(u, ["_key"], "_bucket", ["_ts", "_kind", "_seq"], lasts={"rule": F.col("_rule")})
     return u.where(F.col("_kind") == 1).select(*keep, "rule")
 
@@ -95,7 +97,8 @@ def events_with_rule(rules: DataFrame, events: DataFrame, *, key: str = "order_k
     """
     first = known_from(rules, key=rule_key).withColumnRenamed(rule_key, "_rk")
     joined = events.join(first, (F.col(key) == F.col("_rk")) & (F.col(ts) >= F.col("known_from")), "left_semi")
-    return joined.dropDuplicates([event_id])
+    # Repeated deliveries are identical rows: a hash distinct drops them.
+    return joined.distinct()
 
 
 def follow_ups(rules: DataFrame, matches: DataFrame, *, delay: str = "2 seconds", key: str = "order_key",

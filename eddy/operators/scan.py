@@ -39,19 +39,26 @@ def _across(keys: Sequence[str], bucket: str) -> Window:
     return Window.orderBy(bucket)
 
 
-def grouped(df: DataFrame, keys: Sequence[str], bucket: str,
-            distinct_on: Sequence[str] | None = None) -> DataFrame:
-    """Hash-partition ``df`` by ``keys + [bucket]``, optionally dropping repeated rows.
+def grouped(df: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys + [bucket]``: the one shuffle the scans below share."""
+    return df.repartition(*keys, bucket)
 
-    Rows equal in ``distinct_on`` must also be equal in ``keys`` and ``bucket``
-    (true for redelivered copies of one row), so repeats are dropped inside
-    the same exchange that the scans use.
+
+def drop_repeats(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                 ids: Sequence[str]) -> DataFrame:
+    """Drop rows that repeat the previous row's ``ids`` in ``order`` within ``(keys, bucket)``.
+
+    Redelivered copies of a row are equal in every column, so when ``ids``
+    are among the ``order`` columns the copies sit next to each other. This
+    runs in the same sorted window as the scans: no shuffle, no extra sort
+    and no sort-based aggregate over wide string columns.
     """
-    part = [*keys, bucket]
-    out = df.repartition(*part)
-    if distinct_on:
-        out = out.dropDuplicates([*part, *[c for c in distinct_on if c not in part]])
-    return out
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    same = None
+    for c in ids:
+        eq = F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+        same = eq if same is None else same & eq
+    return df.withColumn("_repeat", F.coalesce(same, F.lit(False))).where(~F.col("_repeat")).drop("_repeat")
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], *,

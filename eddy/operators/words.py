@@ -17,9 +17,10 @@ from eddy.functions.text import words
 from eddy.functions.time import floor_time, plus
 
 
-def distinct_lines(lines: DataFrame, id_col: str = "line_id", line: str = "line") -> DataFrame:
-    """One row per ``id_col`` among rows with a non-null ``line``."""
-    return lines.where(F.col(line).isNotNull()).dropDuplicates([id_col])
+def distinct_lines(lines: DataFrame, id_col: str = "line_id", line: str = "line",
+                   cols: Sequence[str] = ("arrived_at",)) -> DataFrame:
+    """One row per ``id_col`` among rows with a non-null ``line`` (copies of a line are identical rows)."""
+    return lines.where(F.col(line).isNotNull()).select(id_col, *cols, line).distinct()
 
 
 def tokenize(lines: DataFrame, line: str = "line", keep: Sequence[str] = ("line_id",),

@@ -20,13 +20,16 @@ from eddy.sources.tables import SCHEMAS, load_table
 
 def ingest(spark: SparkSession, base_dir: str, name: str, id_col: str, clean_path: str,
            quarantine_path: str | None = None, quarantine_when: Column | None = None) -> DataFrame:
-    """Write table ``name`` deduplicated on ``id_col`` to ``clean_path``; rows matching
-    ``quarantine_when`` go, deduplicated too, to ``quarantine_path``. Returns the clean table."""
+    """Write table ``name`` with one row per ``id_col`` to ``clean_path``; rows matching
+    ``quarantine_when`` go, one per id too, to ``quarantine_path``. Returns the clean table.
+
+    Rows sharing an id are identical copies, so a hash ``distinct`` keeps one.
+    """
     raw = load_table(spark, base_dir, name, strict=True)
     clean = raw if quarantine_when is None else raw.where(~quarantine_when)
-    clean.dropDuplicates([id_col]).write.mode("overwrite").parquet(clean_path)
+    clean.distinct().write.mode("overwrite").parquet(clean_path)
     if quarantine_when is not None and quarantine_path:
-        raw.where(quarantine_when).dropDuplicates([id_col]).write.mode("overwrite").parquet(quarantine_path)
+        raw.where(quarantine_when).distinct().write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(SCHEMAS[name]).parquet(clean_path)
 
 

@@ -23,7 +23,7 @@ def _hits(v: str = "reading"):
 def window_counts(readings: DataFrame) -> DataFrame:
     """Readings, hits and total per sensor and 5-second window of measurement time."""
     return tumbling_aggregate(
-        readings, "recorded_at", WINDOW, ["sensor_key"],
+        readings.select("reading_id", "sensor_key", "reading", "recorded_at"), "recorded_at", WINDOW, ["sensor_key"],
         [F.count(F.lit(1)).alias("readings"), _hits().alias("hits"), F.sum("reading").alias("total")],
         id_col="reading_id",
     )
