@@ -1,0 +1,47 @@
+"""Generated inputs: a counting sequence, its text form and seeded keyed records.
+
+The sequence is a parallel range (batch) or the rate source (stream), not a
+paced single-thread loop. Keyed records take their key from a hash of a seed
+and the row id, so every task computes its rows independently and a rerun
+gives the same keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Keys of the keyed-record source: the letters a to i.
+RECORD_KEYS = ["a", "b", "c", "d", "e", "f", "g", "h", "i"]
+
+
+def sequence(spark: SparkSession, n: int, start: int = 1) -> DataFrame:
+    """``start, start + 1, ...``: ``n`` values in column ``value``, spread over the default parallelism."""
+    return spark.range(start, start + n).select(F.col("id").alias("value"))
+
+
+def sequence_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """Endless stream ``1, 2, 3, ...`` at ``rows_per_second``, from the rate source."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return rate.select((F.col("value") + 1).alias("value"))
+
+
+def as_text(df: DataFrame, col: str = "value") -> DataFrame:
+    """The sequence as strings: ``"1", "2", ...``."""
+    return df.select(F.col(col).cast("string").alias(col))
+
+
+def seeded_index(seed: int, row_id: Column, size: int) -> Column:
+    """``h mod size``, where ``h`` is the first 8 hex digits of ``md5("<seed>:<row_id>")`` as a number."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
+    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    return F.pmod(h, F.lit(size))
+
+
+def keyed_records(ids: DataFrame, id_col: str = "value", seed: int = 1,
+                  keys: Sequence[str] = tuple(RECORD_KEYS)) -> DataFrame:
+    """One record ``(key, payload)`` per id, the key drawn from ``keys`` by a seeded hash; payload = key."""
+    pick = F.element_at(F.array(*[F.lit(k) for k in keys]), (seeded_index(seed, F.col(id_col), len(keys)) + 1).cast("int"))
+    return ids.select(F.col(id_col), pick.alias("key")).withColumn("payload", F.col("key"))

@@ -1,0 +1,28 @@
+"""Generated sources against plain Python versions of the same rules."""
+
+from __future__ import annotations
+
+import hashlib
+from collections import Counter
+
+from eddy.operators.distribute import replicate, with_partition
+from eddy.sources.generators import RECORD_KEYS, as_text, keyed_records, sequence
+
+
+def test_sequence_and_text(spark):
+    assert [r["value"] for r in sequence(spark, 3).orderBy("value").collect()] == [1, 2, 3]
+    assert [r["value"] for r in as_text(sequence(spark, 3)).orderBy("value").collect()] == ["1", "2", "3"]
+
+
+def test_sequence_replicated_to_four_consumers(spark):
+    rows = with_partition(replicate(sequence(spark, 3), 4)).collect()
+    assert sorted((r["partition"], r["value"]) for r in rows) == [(p, v) for p in range(4) for v in (1, 2, 3)]
+
+
+def test_keyed_records_match_a_plain_hash(spark):
+    got = {r["value"]: (r["key"], r["payload"]) for r in keyed_records(sequence(spark, 2000), seed=7).collect()}
+    for i, (key, payload) in got.items():
+        h = int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16)
+        assert key == payload == RECORD_KEYS[h % len(RECORD_KEYS)]
+    spread = Counter(k for k, _ in got.values())
+    assert set(spread) == set(RECORD_KEYS) and min(spread.values()) > 150
