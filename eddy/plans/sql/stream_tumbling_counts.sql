@@ -1,8 +1,8 @@
 -- Per sensor and 5-second window of recorded_at: readings, hits (>= 100) and sum; repeats count once.
 WITH r AS (SELECT DISTINCT ON (reading_id) * FROM readings)
 SELECT sensor_key,
-       make_timestamp(epoch_us(recorded_at) // 5000000 * 5000000) AS window_start,
-       make_timestamp(epoch_us(recorded_at) // 5000000 * 5000000 + 5000000) AS window_end,
+       recorded_at - to_microseconds(epoch_us(recorded_at) % 5000000) AS window_start,
+       recorded_at - to_microseconds(epoch_us(recorded_at) % 5000000) + to_microseconds(5000000) AS window_end,
        count(*)::BIGINT AS readings,
        count(*) FILTER (WHERE reading >= 100)::BIGINT AS hits,
        sum(reading)::BIGINT AS total
