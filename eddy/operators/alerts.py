@@ -119,14 +119,10 @@ def _expiring(x: DataFrame, keys: list[str], time: str, n: int, ttl) -> DataFram
             lambda acc, c: F.when(c >= acc, c + F.lit(n)).otherwise(acc),
         )
         exits.append(F.greatest(allowed - F.col("_hi") - F.lit(1), F.lit(0)).cast("int"))
-    per_bucket = per_bucket.withColumn("_exits", F.array(*exits)).checkpoint()
+    per_bucket = per_bucket.withColumn("_exits", F.array(*exits))
 
-    states = _chain_states(per_bucket.select(*part, "_exits"), keys, n)
-    firing = (
-        x.where(F.col("_cand"))
-        .join(states, on=part, how="inner")
-        .join(per_bucket.select(*part, "_lo"), on=part, how="inner")
-    )
+    states = _chain_states(per_bucket.select(*part, "_lo", "_exits"), keys, n)
+    firing = x.where(F.col("_cand")).join(states, on=part, how="inner")
     return _select_firings(firing, part, n)
 
 
@@ -136,8 +132,8 @@ def _chain_states(summary: DataFrame, keys: list[str], n: int) -> DataFrame:
     Runs over the per-bucket summary only (one row per non-empty bucket),
     sorted by key and bucket inside each partition.
     """
-    schema = T.StructType([*[summary.schema[k] for k in keys],
-                           T.StructField("_bucket", T.LongType()), T.StructField("_entry", T.IntegerType())])
+    schema = T.StructType([*[summary.schema[k] for k in keys], T.StructField("_bucket", T.LongType()),
+                           T.StructField("_lo", T.LongType()), T.StructField("_entry", T.IntegerType())])
     ordered = (summary.repartition(*keys) if keys else summary.repartition(1)).sortWithinPartitions(*keys, "_bucket")
 
     def chain(batches):
@@ -150,7 +146,7 @@ def _chain_states(summary: DataFrame, keys: list[str], n: int) -> DataFrame:
                     prev_key, state = kv, 0
                 entries[i] = state
                 state = int(ex[state])
-            out = pdf[[*keys, "_bucket"]].copy()
+            out = pdf[[*keys, "_bucket", "_lo"]].copy()
             out["_entry"] = entries
             yield out
 
