@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.distribute import (by_key, gather, partition_report as report, rebalance, replicate,
                                        resize_down, resize_up, route, scatter, with_partition)
+from eddy.session import new_folder
 from eddy.sources.tables import load_table
 
 COLUMNS = ["event_id", "order_key", "payload"]
@@ -58,9 +59,15 @@ def replication_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order events keyed by event id over two workers, projected to their order key, with the worker."""
+    """Order events keyed by event id over two workers, projected to their order key, with the worker.
+
+    The rows handled by each worker are also written as a report under the
+    session's working folder.
+    """
     rows = by_key(load_table(spark, base_dir, "order_events"), 2, "event_id")
-    return with_partition(rows.select("event_id", F.col("order_key").alias("label")))
+    rows = with_partition(rows.select("event_id", F.col("order_key").alias("label"))).checkpoint()
+    rows_per_worker(rows).write.parquet(new_folder(spark, "rows-per-worker"))
+    return rows
 
 
 def rows_per_worker(rows: DataFrame) -> DataFrame:
