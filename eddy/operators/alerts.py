@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.functions.time import bucket_index, micros_of, plus
+from eddy.functions.time import bucket_index, plus
 from eddy.operators.scan import drop_repeats, grouped, number_rows
 
 #: Text that follows the key in a keyed alert's label ("exceeded the given threshold").

@@ -16,7 +16,8 @@ LATE_AFTER_SECONDS = 3600
 HOT_SHARE = 0.01
 
 
-def _hits(v: str = "reading"):
+def hit_count(v: str = "reading"):
+    """Number of non-null values at or above the alert threshold."""
     return F.count(F.when(F.col(v) >= THRESHOLD, True))
 
 
@@ -24,7 +25,7 @@ def window_counts(readings: DataFrame) -> DataFrame:
     """Readings, hits and total per sensor and 5-second window of measurement time."""
     return tumbling_aggregate(
         readings.select("reading_id", "sensor_key", "reading", "recorded_at"), "recorded_at", WINDOW, ["sensor_key"],
-        [F.count(F.lit(1)).alias("readings"), _hits().alias("hits"), F.sum("reading").alias("total")],
+        [F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total")],
         id_col="reading_id",
     )
 
@@ -55,7 +56,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def key_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensors holding at least one percent of all distinct readings, with their share and hits."""
     r = one_per_id(load_table(spark, base_dir, "readings").select("reading_id", "sensor_key", "reading"), "reading_id")
-    return share_report(r, "sensor_key", HOT_SHARE, [_hits().alias("hits")])
+    return share_report(r, "sensor_key", HOT_SHARE, [hit_count().alias("hits")])
 
 
 def approx_reading_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

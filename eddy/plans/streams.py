@@ -16,9 +16,9 @@ from eddy.operators.distribute import route, with_partition
 from eddy.operators.words import count_words, tokenize, with_text
 from eddy.plans.alerts import HITS_PER_ALERT, THRESHOLD
 from eddy.plans.people import enriched_probes
-from eddy.plans.readings import _hits
+from eddy.plans.readings import hit_count
 from eddy.sources.tables import load_table
-from eddy.streaming.runner import (JobFolders, current_view, drain, read_output, replay_table, use_state_store,
+from eddy.streaming.runner import (JobFolders, current_view, read_output, replay_table, use_state_store,
                                    write_batches, write_files)
 from eddy.streaming.rules import RuleJobFolders, read_follow_ups, read_matches, run_rule_job
 from eddy.streaming.wallclock import wall_clock_alerts
@@ -77,7 +77,7 @@ def socket_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _window_counts(readings: DataFrame, window: str, time: str) -> DataFrame:
     return readings.groupBy("sensor_key", floor_time(F.col(time), window).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"), _hits().alias("hits"), F.sum("reading").alias("total"))
+        F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
 
 
 def stream_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def watermarked_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame
     r = replay_table(spark, base_dir, "readings").withWatermark("recorded_at", "10 minutes")
     r = r.dropDuplicatesWithinWatermark(["reading_id"])
     counts = r.groupBy("sensor_key", F.window("recorded_at", WINDOW).alias("window")).agg(
-        F.count(F.lit(1)).alias("readings"), _hits().alias("hits"), F.sum("reading").alias("total"))
+        F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
     out = counts.select("sensor_key", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "readings", "hits", "total")
     write_files(out, folders)
