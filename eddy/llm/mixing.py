@@ -169,3 +169,9 @@ def mix_sources(
         .join(targets.select("_key", "source_size", "target"), "_key")
         .select(*[c for c in docs.columns if c not in added], *added)
     )
+
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
+    """The rows of the mix, with the columns of ``docs``; a document that the mix holds twice is there twice."""
+    mixed = mix_sources(docs, weights, most, seed).select(*docs.columns, F.col("copies").alias("_copies"))
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies")))).filter("_copy > 0").drop("_copies", "_copy")

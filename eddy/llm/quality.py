@@ -10,6 +10,7 @@ scores from 0 to 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -161,3 +162,17 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
     """
     work = lambda texts: [pa.array(model.scores(texts).astype(np.float64))]
     return map_texts(docs, {"doc_id": F.col(id_column)}, F.col(text_column), "score double", work)
+
+
+def drop_poor(docs: DataFrame, model: QualityModel, least: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    place = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place)
+            for begin, end in pieces(texts):
+                good = model.scores(texts.slice(begin, end - begin)) >= least
+                yield batch.slice(begin, end - begin).filter(pa.array(good))
+
+    return docs.mapInArrow(run, docs.schema)

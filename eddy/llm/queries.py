@@ -9,14 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.llm.decontamination import find_contaminated
 from eddy.llm.labelled import fold
 from eddy.llm.mixing import mix_sources
 from eddy.llm.near_dedup import near_duplicates
+from eddy.llm.personal_data import KINDS, find_personal_data, train_personal_data
 from eddy.llm.quality import score_quality, train_quality
+from eddy.llm.repeats import remove_repeats
 from eddy.llm.secret_scan import find_secrets
 from eddy.llm.sharding import assign_shards
 from eddy.llm.texts import prepare
 from eddy.llm.toxicity import score_toxicity, train_toxicity
+from eddy.llm.vector_dedup import near_duplicate_vectors
 
 SHARDS = 40
 
@@ -30,16 +34,17 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
 
 
-def _digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts of the base kinds, a hash of their spans, and all spans."""
-    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("spans", lambda x: x["kind"].isin(*kinds))
+def _digest(found: DataFrame, kinds: tuple[str, ...], base: Column) -> DataFrame:
+    """Counts of the base spans by kind, a hash of them, and all spans."""
+    count = lambda kind: F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, kinds), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document."""
-    return _digest(find_secrets(_table(spark, base_dir, "documents")), ("assign", "access", "hex"))
+    kinds = ("assign", "access", "hex")
+    base = F.filter("spans", lambda x: x["kind"].isin(*kinds))
+    return _digest(find_secrets(_table(spark, base_dir, "documents")), kinds, base)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,3 +85,26 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _predicted(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of embeddings with equal labels and a cosine of at least 0.98."""
+    return near_duplicate_vectors(_table(spark, base_dir, "embeddings"), 0.98)
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = _table(spark, base_dir, "documents")
+    return _digest(find_personal_data(docs, train_personal_data(docs)), KINDS, F.col("strict"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
+    found = find_contaminated(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "n_windows")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    kept = remove_repeats(_table(spark, base_dir, "documents"), 200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
