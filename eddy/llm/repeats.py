@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.filters import fixed_filter, may_hold, passes
 from eddy.llm.scratch import Scratch
 from eddy.llm.texts import map_texts, prefix_sums, range_hash, raw, scramble
 
@@ -33,8 +34,6 @@ GRAM = 50
 BUCKET_BYTES = 4 << 20
 #: Contexts of one anchor beyond which their strings are counted by hash.
 MOST_CONTEXTS = 2_000
-#: Size in bits of the filters that keep unrepeated anchors out of shuffles; fixed, so that they can be sent to all tasks.
-FILTER_BITS = 26
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -67,29 +66,6 @@ def contexts(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
     return of, begin - at[of], end - at[of], grams[anchor], content, begin, sums
 
 
-def _fixed_filter(hashes: DataFrame, scratch: Scratch):
-    """A broadcast bitmap of ``hashes(hash)``, at most 2^(FILTER_BITS - 3) bytes. Other hashes may pass, none of these is lost."""
-    per_part = 15
-
-    def bits(rows: pa.Table) -> pa.Table:
-        place = rows["place"].to_numpy()
-        part = np.zeros(1 << per_part, bool)
-        part[place & ((1 << per_part) - 1)] = True
-        return pa.table({"part": pa.array([int(place[0]) >> per_part], pa.int64()), "bits": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary())})
-
-    places = hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place")).distinct()
-    parts = places.groupBy(F.shiftright("place", per_part).alias("of")).applyInArrow(bits, "part long, bits binary").toArrow()
-    out = np.zeros((1 << (FILTER_BITS - per_part), 1 << (per_part - 3)), np.uint8)
-    for part, data in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
-        out[part] = np.frombuffer(data, np.uint8)
-    return scratch.spark.sparkContext.broadcast(out.ravel())
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7) & 1).astype(bool)
-
-
 def _lists(of: np.ndarray, rows: int, columns: dict[str, pa.Array]) -> pa.Array:
     """One list of structs per text; ``of`` is in order."""
     ends = np.searchsorted(of, np.arange(rows + 1)).astype(np.int32)
@@ -190,11 +166,11 @@ def find_repeats(docs: DataFrame, least: int = 200, text_column: str = "text") -
         return [_lists(of[new], len(texts), {"hash": pa.array(anchor[new].view(np.int64)), "n": pa.array(twice + np.int8(1))})]
 
     seen = map_texts(docs, {}, text, "found array<struct<hash:long,n:tinyint>>", anchors).select(F.inline("found"))
-    again = _fixed_filter(seen.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1"), scratch)
+    again = fixed_filter(seen.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1"))
 
     def places(texts: pa.Array) -> list[pa.Array]:
         of, begin, end, anchor, content, _, _ = contexts(texts, least)
-        passed = np.flatnonzero(_passes(again.value, anchor))
+        passed = np.flatnonzero(passes(again.value, anchor))
         order = passed[np.lexsort((content[passed], of[passed]))]
         of, begin, end, anchor, content = of[order], begin[order], end[order], anchor[order], content[order]
         columns = {"begin": begin.astype(np.int32), "end": end.astype(np.int32), "anchor": anchor.view(np.int64), "content": content.view(np.int64)}
@@ -209,11 +185,11 @@ def find_repeats(docs: DataFrame, least: int = 200, text_column: str = "text") -
     differing = by_content.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("n"), F.sum("size").alias("bytes"))
     differing = scratch.save(differing.filter("contexts > 1 and n = 1"))
     buckets = int((differing.filter(F.col("contexts") <= MOST_CONTEXTS).agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1)
-    wanted = _fixed_filter(differing.select(F.col("anchor").alias("hash")), scratch)
+    wanted = fixed_filter(differing.select(F.col("anchor").alias("hash")))
 
     def extracts(texts: pa.Array) -> list[pa.Array]:
         of, _, _, anchor, content, begin, _ = found = contexts(texts, least)
-        passed = np.flatnonzero(_passes(wanted.value, anchor))
+        passed = np.flatnonzero(passes(wanted.value, anchor))
         _, first = np.unique(content[passed], return_index=True)
         passed = np.sort(passed[first])
         data, size = raw(texts)[0].tobytes(), found[2] - found[1]
@@ -268,7 +244,12 @@ def remove_repeats(docs: DataFrame, least: int = 200, id_column: str = "doc_id",
     """
     ranges = find_repeats(docs, least, text_column)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(ranges, "text_hash", "left").select("doc_id", "text", "ranges")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    # Only texts that may have ranges are shuffled to meet them.
+    ranges = Scratch(docs.sparkSession, "ranges").save(ranges)
+    touched = may_hold(fixed_filter(ranges.select(F.col("text_hash").alias("hash"))), F.col("text_hash"))
+    whole = rows.filter(~touched).select("doc_id", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
+    rows = rows.filter(touched).join(ranges, "text_hash", "left").select("doc_id", "text", "ranges").union(whole)
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
