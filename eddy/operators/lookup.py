@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from eddy.operators.reports import latest_per_key
 
-#: Largest dimension (rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Most entries of a dimension that is returned as one map value.
+MAP_MAX_ENTRIES = 2_000_000
 
 
 def entries(df: DataFrame, key: str, value: str) -> Column:
@@ -25,7 +25,7 @@ def entries(df: DataFrame, key: str, value: str) -> Column:
 
 
 def single_map(df: DataFrame, key: str, value: str, *, name: str = "map", extra: Sequence[Column] = (),
-               max_entries: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_entries: int = MAP_MAX_ENTRIES) -> DataFrame:
     """All ``key -> value`` pairs of ``df`` (one per key) as one map in a one-row frame.
 
     The pairs are counted first and the call fails above ``max_entries``:
@@ -47,17 +47,13 @@ def dimension(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]
     return latest_per_key(df, [key], order, cols)
 
 
-def enrich(probes: DataFrame, dim: DataFrame, *, on: str, dim_key: str | None = None,
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(probes: DataFrame, dim: DataFrame, *, on: str, dim_key: str | None = None) -> DataFrame:
     """Left-join ``probes`` to a deduplicated dimension on a null-safe key; adds ``found``.
 
-    The dimension is broadcast only after its row count is checked against
-    ``max_broadcast_rows``; beyond that the join shuffles (and adaptive
-    execution may still broadcast it from measured sizes).
+    Spark sends the dimension whole to every task when its measured size is
+    below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
     """
     dim_key = dim_key or on
     d = dim.withColumnRenamed(dim_key, "_dk").withColumn("_found", F.lit(True))
-    if d.count() <= max_broadcast_rows:
-        d = F.broadcast(d)
     out = probes.join(d, probes[on].eqNullSafe(d["_dk"]), "left")
     return out.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_dk", "_found")

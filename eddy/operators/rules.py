@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eddy.functions.time import bucket_index, floor_time, plus
 from eddy.operators.scan import drop_repeats, grouped, next_values, running_values
 
-BUCKET = "1 minute"
+BUCKET = "1 hour"
 
 
 def distinct_changes(rules: DataFrame) -> DataFrame:

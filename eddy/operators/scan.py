@@ -40,8 +40,12 @@ def _across(keys: Sequence[str], bucket: str) -> Window:
 
 
 def grouped(df: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys + [bucket]``: the one shuffle the scans below share."""
-    return df.repartition(*keys, bucket)
+    """Hash-partition ``df`` by ``keys + [bucket]``: the one shuffle the scans below share.
+
+    Rows with a null key or bucket belong to no scan. Dropping them here keeps
+    both branches of a scan equal, so that Spark reads and shuffles once.
+    """
+    return df.dropna(subset=[*keys, bucket]).repartition(*keys, bucket)
 
 
 def drop_repeats(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],

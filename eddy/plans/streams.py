@@ -26,15 +26,12 @@ from eddy.streaming.windows import flush_tail, read_windows
 
 #: How far arrival times may run backwards in a replay before rows count as late.
 ARRIVAL_SLACK = "1 minute"
-#: How far behind the latest arrival a repeated delivery is still recognised.
-DEDUP_HORIZON = "1 hour"
 WINDOW = "5 seconds"
 
 
-def _distinct_lines(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Non-null lines, repeated deliveries dropped; the watermark on arrival time bounds that state."""
-    lines = stream.where(F.col("line").isNotNull())
-    return lines.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+def _distinct_lines(stream: DataFrame) -> DataFrame:
+    """Non-null lines, repeated deliveries dropped however late they come; the ids seen are kept as state."""
+    return stream.where(F.col("line").isNotNull()).dropDuplicates(["line_id"])
 
 
 def table_replay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,10 +41,10 @@ def table_replay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_output(spark, folders)
 
 
-def stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of every word over a stream of text lines, kept current after each micro-batch."""
     folders = JobFolders.fresh(spark, "stream-word-count")
-    counts = count_words(tokenize(_distinct_lines(replay_table(spark, base_dir, "text_lines")), keep=[]))
+    counts = count_words(tokenize(_distinct_lines(replay_table(spark, base_dir, "text_lines", max_files_per_trigger)), keep=[]))
     write_batches(counts, folders, lambda batch, _: batch, mode="update")
     return current_view(spark, folders, ["word"], ["count"])
 
@@ -63,7 +60,8 @@ def _window_words(lines: DataFrame) -> DataFrame:
 def socket_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window, appended as each window closes; the tail is flushed at the end."""
     folders = JobFolders.fresh(spark, "socket-word-count")
-    lines = _distinct_lines(replay_table(spark, base_dir, "text_lines"), ARRIVAL_SLACK)
+    lines = replay_table(spark, base_dir, "text_lines").where(F.col("line").isNotNull())
+    lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["line_id"])
     tokens = tokenize(lines.withColumn("window", F.window("arrived_at", WINDOW)), keep=["window"])
     counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
     out = with_text(counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -80,11 +78,10 @@ def _window_counts(readings: DataFrame, window: str, time: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
 
 
-def stream_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_tumbling_counts(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-sensor 5-second window counts of measurement time, updated whenever a late reading arrives."""
     folders = JobFolders.fresh(spark, "stream-tumbling")
-    r = replay_table(spark, base_dir, "readings")
-    r = r.withWatermark("arrived_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["reading_id"])
+    r = replay_table(spark, base_dir, "readings", max_files_per_trigger).dropDuplicates(["reading_id"])
     write_batches(_window_counts(r, WINDOW, "recorded_at"), folders, lambda batch, _: batch, mode="update")
     view = current_view(spark, folders, ["sensor_key", "window_start"], ["readings", "hits", "total"])
     return view.select("sensor_key", "window_start", plus(F.col("window_start"), WINDOW).alias("window_end"),
@@ -148,16 +145,17 @@ def wall_clock_expiring_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_output(spark, folders)
 
 
-def _rule_job(spark: SparkSession, base_dir: str, name: str, live: bool = False):
+def _rule_job(spark: SparkSession, base_dir: str, name: str, live: bool = False,
+              max_files_per_trigger: int | None = None):
     folders = RuleJobFolders.fresh(spark, name)
-    run_rule_job(spark, replay_table(spark, base_dir, "rule_updates"), replay_table(spark, base_dir, "order_events"),
-                 folders, live=live)
+    run_rule_job(spark, replay_table(spark, base_dir, "rule_updates"), replay_table(spark, base_dir, "order_events", max_files_per_trigger), folders, live=live)
     return folders
 
 
-def rule_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def rule_match_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Two streams, rule changes and order events: matches written per micro-batch, follow-ups beside them."""
-    return read_matches(spark, _rule_job(spark, base_dir, "rule-match-job")).select(
+    folders = _rule_job(spark, base_dir, "rule-match-job", max_files_per_trigger=max_files_per_trigger)
+    return read_matches(spark, folders).select(
         "event_id", "event_ts", "order_key", "rule_seq", "rule_value")
 
 

@@ -5,9 +5,8 @@ hits of its unfinished alert in list state and its alert count in value
 state. Within a micro-batch a group's rows are sorted by (time, id) before
 they enter the buffer; across micro-batches arrival order rules, so the
 drained result equals the batch form when micro-batches arrive in order
-(as a time-ordered replay does). Repeated deliveries are dropped by
-``dropDuplicatesWithinWatermark`` on the id, with a watermark on the
-arrival time that bounds that state.
+(as a time-ordered replay does). Repeated deliveries are dropped however late
+they come; the ids of all hits seen are kept as state.
 
 Optional expiry uses the hits' own times (event time): on each hit, buffered
 hits whose time plus ``ttl`` is at or before it are dropped first.
@@ -24,15 +23,12 @@ from eddy.functions.time import micros_of
 from eddy.operators.alerts import hits
 from eddy.streaming.processors import BufferedAlerts, alert_schema
 
-#: How far behind the latest arrival a repeated delivery may come and still be recognised.
-DEDUP_HORIZON = "1 hour"
 
 def stream_alerts(stream: DataFrame, *, keys: Sequence[str], value: str, time: str, tiebreak: str,
                   threshold: int | float, inclusive: bool, n: int, label: str | None = None,
-                  ttl: str | None = None, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+                  ttl: str | None = None) -> DataFrame:
     """Alerts of ``n`` hits per group of ``keys`` over a stream (one group for all rows when empty)."""
-    x = hits(stream, value, threshold, inclusive)
-    x = x.withWatermark(time, dedup_horizon).dropDuplicatesWithinWatermark([tiebreak])
+    x = hits(stream, value, threshold, inclusive).dropDuplicates([tiebreak])
     group = list(keys) or ["all_rows"]
     if not keys:
         x = x.withColumn("all_rows", F.lit(0))

@@ -23,9 +23,11 @@ from eddy.functions.time import plus
 from eddy.operators.rules import distinct_changes, follow_ups, match_events
 from eddy.streaming.runner import BATCH_COLUMN, JobFolders, drain, write_files
 
-#: Event times may run this far backwards before an event counts as late (and repeats stop being recognised).
-EVENT_SLACK = "1 day"
 MATCH_COLUMNS = ["event_id", "event_ts", "order_key"]
+#: Columns of the stored results; declared, since a job without matches writes no file that tells them.
+MATCHES = f"event_id long, event_ts timestamp, order_key string, rule_seq long, rule_value string, {BATCH_COLUMN} long"
+FOLLOW_UPS = ("order_key string, fire_ts timestamp, rules_version long, rule_count long, rule_value string, "
+              f"{BATCH_COLUMN} long")
 
 
 @dataclass(frozen=True)
@@ -70,12 +72,12 @@ def run_rule_job(spark: SparkSession, rules: DataFrame, events: DataFrame, folde
     ``delay`` and read the changes in force at that instant.
     """
     write_files(rules, folders.rules)
-    events = events.withWatermark("event_ts", EVENT_SLACK).dropDuplicatesWithinWatermark(["event_id"])
+    events = events.dropDuplicates(["event_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         changes = distinct_changes(spark.read.parquet(folders.rules.output))
         _store(match_events(changes, batch, keep=MATCH_COLUMNS), folders.matches, batch_id)
-        matched = spark.read.parquet(folders.matches).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        matched = spark.read.schema(MATCHES).parquet(folders.matches).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
         fired = _live_follow_ups(changes, matched, delay) if live else follow_ups(changes, matched, delay=delay)
         _store(fired, folders.follow_ups, batch_id)
 
@@ -84,12 +86,12 @@ def run_rule_job(spark: SparkSession, rules: DataFrame, events: DataFrame, folde
 
 def read_matches(spark: SparkSession, folders: RuleJobFolders) -> DataFrame:
     """All matches written by the job, one per event."""
-    return spark.read.parquet(folders.matches).drop(BATCH_COLUMN)
+    return spark.read.schema(MATCHES).parquet(folders.matches).drop(BATCH_COLUMN)
 
 
 def read_follow_ups(spark: SparkSession, folders: RuleJobFolders) -> DataFrame:
     """One follow-up per (key, fire time): the one from the earliest micro-batch that set it."""
-    rows = spark.read.parquet(folders.follow_ups)
+    rows = spark.read.schema(FOLLOW_UPS).parquet(folders.follow_ups)
     first = F.min(F.struct(BATCH_COLUMN, "rules_version", "rule_count", "rule_value"))
     return (rows.groupBy("order_key", "fire_ts").agg(first.alias("_f"))
             .select("order_key", "fire_ts", "_f.rules_version", "_f.rule_count", "_f.rule_value"))
