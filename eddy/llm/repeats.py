@@ -31,11 +31,13 @@ from eddy.llm.texts import map_texts, prefix_sums, range_hash, raw, scramble
 #: Bytes of the pieces of which one is the anchor.
 GRAM = 50
 #: Bytes of different contexts that a task compares at once.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 256 << 10
 #: Contexts of one anchor beyond which their strings are counted by hash.
 MOST_CONTEXTS = 2_000
 
 _LOW = np.uint64(0xFFFFFFFF)
+#: Symbols that the first sorting of suffixes compares.
+_PACKED = 7
 
 
 def contexts(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
@@ -74,26 +76,28 @@ def _lists(of: np.ndarray, rows: int, columns: dict[str, pa.Array]) -> pa.Array:
 
 def suffix_array(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``data`` in order of their first ``most`` bytes at least, and the length that each has in common with the next one."""
-    n, ranks, width = len(data), [data.astype(np.int64) + 1], 1
+    n, ranks, width = len(data), [], _PACKED
+    key = np.zeros(n, np.int64)
+    for i in range(width):
+        # Symbols are below 511, and so many of them fill a number.
+        key[: max(n - i, 0)] += data[i:].astype(np.int64) + 1 << 9 * (width - 1 - i)
     while True:
-        now = ranks[-1]
-        ahead = np.zeros(n, np.int64)
-        ahead[: max(n - width, 0)] = now[width:]
-        key = now * (n + 512) + ahead
         order = np.argsort(key)
         key = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], key[1:] != key[:-1]]))
+        rank[order] = np.cumsum(np.concatenate([[1], key[1:] != key[:-1]]))[:n]
         ranks.append(rank)
-        width *= 2
-        if width >= most or rank.max() == n:
+        if width >= most or rank.max(initial=0) == n:
             break
+        key = rank * (n + 1)
+        key[: max(n - width, 0)] += rank[width:]
+        width *= 2
     left, right, common = order[:-1], order[1:], np.zeros(max(n - 1, 0), np.int64)
-    for rank, step in zip(reversed(ranks), [1 << k for k in range(len(ranks) - 1, -1, -1)], strict=True):
+    steps = [(rank, _PACKED << k) for k, rank in enumerate(ranks)]
+    for rank, step in [*reversed(steps), *[(data, 1)] * (_PACKED - 1)]:
         a, b = left + common, right + common
-        inside = (a < n) & (b < n)
-        same = np.zeros(len(a), bool)
-        same[inside] = rank[a[inside]] == rank[b[inside]]
+        inside = np.flatnonzero(np.maximum(a, b) < n)
+        same = inside[rank[a[inside]] == rank[b[inside]]]
         common[same] += step
     return order, common
 
