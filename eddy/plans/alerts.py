@@ -24,11 +24,23 @@ TTL = "1 second"
 SHARDS = 4
 
 
-def keyed_reading_alerts(readings: DataFrame, ttl: str | None = None, n: int = HITS_PER_ALERT) -> DataFrame:
-    """Per sensor: every ``n`` readings ``>= 100`` form an alert (optionally expiring after ``ttl``)."""
-    a = threshold_alerts(readings, keys=["sensor_key"], value="reading", time="arrived_at",
-                         tiebreak="reading_id", threshold=THRESHOLD, inclusive=True, n=n, ttl=ttl)
-    return a.select(
+#: Readings of at least the threshold, by sensor.
+KEYED = {"keys": ["sensor_key"], "value": "reading", "time": "arrived_at", "tiebreak": "reading_id",
+         "threshold": THRESHOLD, "inclusive": True, "n": HITS_PER_ALERT}
+#: Readings above the threshold, of all sensors together.
+UNKEYED = {**KEYED, "keys": [], "inclusive": False, "payload": ["sensor_key", "reading"]}
+#: The same, by shard.
+SHARDED = {**UNKEYED, "keys": ["shard"]}
+
+
+def with_shard(readings: DataFrame) -> DataFrame:
+    """Readings with their shard, ``reading_id mod 4``."""
+    return readings.withColumn("shard", F.pmod(F.col("reading_id"), F.lit(SHARDS)).cast("int"))
+
+
+def keyed_columns(alerts: DataFrame) -> DataFrame:
+    """Keyed alerts with the values and ids of their readings."""
+    return alerts.select(
         "sensor_key", "alert_no",
         F.transform("members", lambda m: m["reading"]).alias("readings"),
         F.transform("members", lambda m: m["reading_id"]).alias("reading_ids"),
@@ -36,15 +48,9 @@ def keyed_reading_alerts(readings: DataFrame, ttl: str | None = None, n: int = H
     )
 
 
-def unkeyed_reading_alerts(readings: DataFrame, shards: int | None = None, n: int = HITS_PER_ALERT) -> DataFrame:
-    """Every ``n`` readings ``> 100`` across all sensors (or within each shard) form an alert."""
-    keys = []
-    if shards:
-        readings = readings.withColumn("shard", F.pmod(F.col("reading_id"), F.lit(shards)).cast("int"))
-        keys = ["shard"]
-    a = threshold_alerts(readings, keys=keys, value="reading", time="arrived_at", tiebreak="reading_id",
-                         threshold=THRESHOLD, inclusive=False, n=n, payload=["sensor_key", "reading"])
-    return a.select(
+def unkeyed_columns(alerts: DataFrame, *keys: str) -> DataFrame:
+    """Unkeyed alerts with the sensors, values and ids of their readings."""
+    return alerts.select(
         *keys, "alert_no",
         F.transform("members", lambda m: F.struct(m["sensor_key"].alias("sensor_key"),
                                                   m["reading"].alias("reading"))).alias("records"),
@@ -53,6 +59,16 @@ def unkeyed_reading_alerts(readings: DataFrame, shards: int | None = None, n: in
     )
 
 
+def keyed_reading_alerts(readings: DataFrame, ttl: str | None = None) -> DataFrame:
+    """Per sensor: every third reading ``>= 100`` fires an alert (optionally expiring after ``ttl``)."""
+    return keyed_columns(threshold_alerts(readings, **KEYED, ttl=ttl))
+
+
+def unkeyed_reading_alerts(readings: DataFrame) -> DataFrame:
+    """Across all sensors: every third reading ``> 100`` fires an alert."""
+    return unkeyed_columns(threshold_alerts(readings, **UNKEYED))
+
+
 def keyed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every third reading of at least 100 per sensor; nothing expires."""
     return keyed_reading_alerts(load_table(spark, base_dir, "readings"))
@@ -70,7 +86,7 @@ def global_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sharded_global_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unkeyed alerts with one buffer per shard ``reading_id mod 4``."""
-    return unkeyed_reading_alerts(load_table(spark, base_dir, "readings"), shards=SHARDS)
+    return unkeyed_columns(threshold_alerts(with_shard(load_table(spark, base_dir, "readings")), **SHARDED), "shard")
 
 
 def alert_counts_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:

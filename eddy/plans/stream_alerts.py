@@ -1,4 +1,7 @@
-"""Threshold alerts run as streaming jobs over a replay of the readings table."""
+"""Threshold alerts run as streaming jobs over the readings in the order of their arrival.
+
+The buffers outlive each run, so a stopped job goes on where it ended.
+"""
 
 from __future__ import annotations
 
@@ -6,70 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.alerts import KEYED_LABEL_SUFFIX
-from eddy.plans.alerts import HITS_PER_ALERT, SHARDS, THRESHOLD, TTL
-from eddy.streaming.alerts import stream_alerts
-from eddy.streaming.runner import JobFolders, read_output, replay, replay_table, use_state_store, write_files
+from eddy.plans.alerts import KEYED, SHARDED, TTL, UNKEYED, keyed_columns, unkeyed_columns, with_shard
 from eddy.sources.tables import SCHEMAS
-
-
-def keyed_alert_stream(stream: DataFrame, ttl: str | None = None) -> DataFrame:
-    """Per-sensor alerts over a readings stream (``>= 100``, three hits, optional expiry)."""
-    a = stream_alerts(stream, keys=["sensor_key"], value="reading", time="arrived_at", tiebreak="reading_id",
-                      threshold=THRESHOLD, inclusive=True, n=HITS_PER_ALERT, ttl=ttl)
-    return a.select("sensor_key", "alert_no", F.col("values").alias("readings"),
-                    F.col("ids").alias("reading_ids"), "fired_at")
-
-
-def unkeyed_alert_stream(stream: DataFrame, shards: int | None = None) -> DataFrame:
-    """Alerts over all sensors (``> 100``), with one buffer for everything or one per shard."""
-    keys = []
-    if shards:
-        stream = stream.withColumn("shard", F.pmod(F.col("reading_id"), F.lit(shards)).cast("int"))
-        keys = ["shard"]
-    a = stream_alerts(stream, keys=keys, value="reading", time="arrived_at", tiebreak="reading_id",
-                      threshold=THRESHOLD, inclusive=False, n=HITS_PER_ALERT, label="sensor_key")
-    records = F.transform(F.arrays_zip(F.col("labels").alias("sensor_key"), F.col("values").alias("reading")),
-                          lambda r: F.struct(r["sensor_key"].alias("sensor_key"), r["reading"].alias("reading")))
-    return a.select(*keys, "alert_no", records.alias("records"), F.col("ids").alias("reading_ids"), "fired_at")
+from eddy.streaming.alerts import read_alerts, run_alerts
+from eddy.streaming.runner import JobFolders, replay, replay_in_order
 
 
 def run_keyed_alerts(spark: SparkSession, source: str, folders: JobFolders, ttl: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain keyed alerts from the readings files at ``source`` into ``folders``; resumes from its checkpoint."""
-    use_state_store(spark)
-    stream = replay(spark, source, SCHEMAS["readings"], max_files_per_trigger)
-    write_files(keyed_alert_stream(stream, ttl), folders)
-    return read_output(spark, folders)
+    run_alerts(replay(spark, source, SCHEMAS["readings"], max_files_per_trigger), folders, **KEYED, ttl=ttl)
+    return keyed_columns(read_alerts(spark, folders))
+
+
+def _replayed(spark: SparkSession, base_dir: str, name: str, rule: dict, ttl: str | None = None) -> DataFrame:
+    """Alerts of a job that gets the readings table slice by slice."""
+    folders = JobFolders.fresh(spark, name)
+    replay_in_order(spark, base_dir, "readings", "arrived_at",
+                    lambda stream: run_alerts(with_shard(stream), folders, **rule, ttl=ttl))
+    return read_alerts(spark, folders)
 
 
 def stream_keyed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed alerts without expiry, run as a stream with per-sensor state."""
-    use_state_store(spark)
-    folders = JobFolders.fresh(spark, "stream-keyed-alerts")
-    write_files(keyed_alert_stream(replay_table(spark, base_dir, "readings")), folders)
-    return read_output(spark, folders)
+    """Keyed alerts without expiry, run as a stream."""
+    return keyed_columns(_replayed(spark, base_dir, "stream-keyed-alerts", KEYED))
 
 
 def keyed_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming keyed alerts whose buffered readings expire one second after arrival, with labels."""
-    use_state_store(spark)
-    folders = JobFolders.fresh(spark, "keyed-alert-job")
-    alerts = keyed_alert_stream(replay_table(spark, base_dir, "readings"), ttl=TTL)
-    write_files(alerts.withColumn("label", F.concat(F.col("sensor_key"), F.lit(KEYED_LABEL_SUFFIX))), folders)
-    return read_output(spark, folders)
+    alerts = keyed_columns(_replayed(spark, base_dir, "keyed-alert-job", KEYED, TTL))
+    return alerts.withColumn("label", F.concat(F.col("sensor_key"), F.lit(KEYED_LABEL_SUFFIX)))
 
 
 def global_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One checkpointed buffer for the whole stream: every third reading above 100."""
-    use_state_store(spark)
-    folders = JobFolders.fresh(spark, "global-alert-job")
-    write_files(unkeyed_alert_stream(replay_table(spark, base_dir, "readings")), folders)
-    return read_output(spark, folders)
+    return unkeyed_columns(_replayed(spark, base_dir, "global-alert-job", UNKEYED))
 
 
 def stream_sharded_global_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four shard buffers (``reading_id mod 4``) kept as checkpointed state."""
-    use_state_store(spark)
-    folders = JobFolders.fresh(spark, "sharded-alerts")
-    write_files(unkeyed_alert_stream(replay_table(spark, base_dir, "readings"), shards=SHARDS), folders)
-    return read_output(spark, folders)
+    """Four shard buffers (``reading_id mod 4``) carried from one micro-batch to the next."""
+    return unkeyed_columns(_replayed(spark, base_dir, "sharded-alerts", SHARDED), "shard")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.time import floor_time, micros_of, plus
 from eddy.operators.alerts import KEYED_LABEL_SUFFIX
@@ -18,7 +19,7 @@ from eddy.plans.alerts import HITS_PER_ALERT, THRESHOLD
 from eddy.plans.people import enriched_probes
 from eddy.plans.readings import hit_count
 from eddy.sources.tables import load_table
-from eddy.streaming.runner import (JobFolders, current_view, read_output, replay_table, use_state_store,
+from eddy.streaming.runner import (JobFolders, current_view, read_output, replay_in_order, replay_table, use_state_store,
                                    write_batches, write_files)
 from eddy.streaming.rules import RuleJobFolders, read_follow_ups, read_matches, run_rule_job
 from eddy.streaming.wallclock import wall_clock_alerts
@@ -60,13 +61,16 @@ def _window_words(lines: DataFrame) -> DataFrame:
 def socket_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window, appended as each window closes; the tail is flushed at the end."""
     folders = JobFolders.fresh(spark, "socket-word-count")
-    lines = replay_table(spark, base_dir, "text_lines").where(F.col("line").isNotNull())
-    lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["line_id"])
-    tokens = tokenize(lines.withColumn("window", F.window("arrived_at", WINDOW)), keep=["window"])
-    counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
-    out = with_text(counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                                  "word", "count"))
-    query = write_files(out, folders)
+
+    def count(lines: DataFrame) -> StreamingQuery:
+        lines = lines.where(F.col("line").isNotNull())
+        lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["line_id"])
+        tokens = tokenize(lines.withColumn("window", F.window("arrived_at", WINDOW)), keep=["window"])
+        counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
+        out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
+        return write_files(with_text(out), folders)
+
+    query = replay_in_order(spark, base_dir, "text_lines", "arrived_at", count)
     source = load_table(spark, base_dir, "text_lines")
     flush_tail(spark, folders, query, source.where(F.col("line").isNotNull()).dropDuplicates(["line_id"]),
                "arrived_at", micros_of(WINDOW), _window_words)

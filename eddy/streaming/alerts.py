@@ -1,43 +1,77 @@
-"""Stream form of the threshold alerts: a per-group buffer kept as checkpointed state.
-
-Each group (a sensor, a shard, or one group for the whole stream) keeps the
-hits of its unfinished alert in list state and its alert count in value
-state. Within a micro-batch a group's rows are sorted by (time, id) before
-they enter the buffer; across micro-batches arrival order rules, so the
-drained result equals the batch form when micro-batches arrive in order
-(as a time-ordered replay does). Repeated deliveries are dropped however late
-they come; the ids of all hits seen are kept as state.
-
-Optional expiry uses the hits' own times (event time): on each hit, buffered
-hits whose time plus ``ttl`` is at or before it are dropped first.
+"""Stream form of the threshold alerts: each micro-batch runs the batch operator on what is open and what is new.
+
+Between micro-batches a small table holds, per group, the number of alerts so
+far and the open hits: the newest ``n - 1`` at most since the last alert. They
+go before the hits of the next micro-batch, so a hot group is spread over its
+time buckets in a stream as well. Alerts and table are written under the
+batch's id; a repeated batch overwrites its own and reads the table before it.
+
+Within a micro-batch hits are in order of time and id; across micro-batches
+arrival order rules. Repeated deliveries are dropped however late they come;
+the ids of all hits seen are kept as state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.time import micros_of
-from eddy.operators.alerts import hits
-from eddy.streaming.processors import BufferedAlerts, alert_schema
+from eddy.operators.alerts import hits, threshold_alerts
+from eddy.streaming.runner import BATCH_COLUMN, JobFolders, drain
+
+#: Group of all rows where alerts have no keys.
+EVERYTHING = "all_rows"
 
 
-def stream_alerts(stream: DataFrame, *, keys: Sequence[str], value: str, time: str, tiebreak: str,
-                  threshold: int | float, inclusive: bool, n: int, label: str | None = None,
-                  ttl: str | None = None) -> DataFrame:
-    """Alerts of ``n`` hits per group of ``keys`` over a stream (one group for all rows when empty)."""
-    x = hits(stream, value, threshold, inclusive).dropDuplicates([tiebreak])
-    group = list(keys) or ["all_rows"]
+def run_alerts(stream: DataFrame, folders: JobFolders, *, keys: Sequence[str] = (), value: str, time: str, tiebreak: str,
+               threshold: int | float, inclusive: bool, n: int, ttl: str | None = None,
+               payload: Sequence[str] | None = None) -> None:
+    """Drain ``stream`` into alerts of ``n`` hits per group of ``keys``; resumes from the checkpoint in ``folders``.
+
+    The alerts have the columns of :func:`eddy.operators.alerts.threshold_alerts`
+    and are read with :func:`read_alerts`.
+    """
+    group = list(keys) or [EVERYTHING]
+    own = list(dict.fromkeys([*(payload or []), value, time, tiebreak]))
+    x = hits(stream, value, threshold, inclusive).dropna(subset=[*keys, time]).dropDuplicates([tiebreak])
     if not keys:
-        x = x.withColumn("all_rows", F.lit(0))
-    x = x.select(*group, F.unix_micros(F.col(time)).alias("hit_t"), F.col(tiebreak).alias("hit_id"),
-                 F.col(value).cast("long").alias("hit_value"),
-                 (F.col(label).cast("string") if label else F.lit(None).cast("string")).alias("hit_label"))
-    key_fields = [x.schema[k] for k in group]
-    processor = BufferedAlerts(n, micros_of(ttl) if ttl else None, group)
-    out = x.groupBy(*group).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=alert_schema(key_fields),
-        outputMode="Append", timeMode="None")
-    return out if keys else out.drop("all_rows")
+        x = x.withColumn(EVERYTHING, F.lit(0))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived, left_open = f"{folders.output}-hits/{batch_id}", f"{folders.output}-open"
+        batch.write.mode("overwrite").parquet(arrived)
+        rows, before = spark.read.parquet(arrived), None
+        if batch_id:
+            before = spark.read.parquet(f"{left_open}/{batch_id - 1}")
+            rows = rows.unionByName(before.select(*group, F.inline("open")))
+
+        fired = threshold_alerts(rows, keys=group, value=value, time=time, tiebreak=tiebreak, threshold=threshold,
+                                 inclusive=inclusive, n=n, ttl=ttl, payload=payload, distinct=False)
+        if before is not None:
+            fired = fired.join(before.select(*group, "fired"), group, "left")
+            fired = fired.withColumn("alert_no", F.col("alert_no") + F.coalesce("fired", F.lit(0))).drop("fired")
+        output = f"{folders.output}/{BATCH_COLUMN}={batch_id}"
+        fired.write.mode("overwrite").parquet(output)
+
+        last = F.struct("fired_at", F.element_at("members", -1)[tiebreak].alias("id"))
+        done = spark.read.parquet(output).groupBy(*group).agg(F.count(F.lit(1)).alias("fired"), F.max(last).alias("last"))
+        place = F.struct(F.col(time).alias("fired_at"), F.col(tiebreak).alias("id"))
+        rest = rows.join(done.select(*group, "last"), group, "left").where(F.col("last").isNull() | (place > F.col("last")))
+        newest = Window.partitionBy(*group).orderBy(F.desc(time), F.desc(tiebreak))
+        rest = rest.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") < n)
+        rest = rest.select(*group, F.lit(0).cast("long").alias("fired"), F.struct(*own).alias("hit"))
+        no_hit = F.lit(None).cast(rest.schema["hit"].dataType).alias("hit")
+        for counted in [done, before] if before is not None else [done]:
+            rest = rest.unionByName(counted.select(*group, "fired", no_hit))
+        state = rest.groupBy(*group).agg(F.sum("fired").alias("fired"), F.collect_list("hit").alias("open"))
+        state.write.mode("overwrite").parquet(f"{left_open}/{batch_id}")
+
+    drain(x.select(*group, *own).writeStream.foreachBatch(each), folders.checkpoint)
+
+
+def read_alerts(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """All alerts that a job has written."""
+    return spark.read.parquet(folders.output).drop(BATCH_COLUMN, EVERYTHING)

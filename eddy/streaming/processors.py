@@ -25,7 +25,7 @@ _COUNT = T.StructType([T.StructField("fired", T.LongType())])
 
 
 def alert_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
-    """Output of :class:`BufferedAlerts`: group columns, then the alert."""
+    """Output of :class:`WallClockAlerts`: group columns, then the alert."""
     return T.StructType([
         *key_fields,
         T.StructField("alert_no", T.LongType()),
@@ -36,53 +36,11 @@ def alert_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
     ])
 
 
-class BufferedAlerts(StatefulProcessor):
+class WallClockAlerts(StatefulProcessor):
     """Buffer hits per group; every ``n`` live hits become one alert and the buffer empties.
 
-    Input rows carry ``hit_t`` (time in microseconds), ``hit_id``, ``hit_value`` and
-    ``hit_label`` (a per-hit text kept with the alert, e.g. the sensor key).
-    """
-
-    def __init__(self, n: int, ttl_us: int | None = None, key_names: Sequence[str] = ()):
-        self.n = n
-        self.ttl_us = ttl_us
-        self.key_names = list(key_names)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.buffer = handle.getListState("buffer", _BUFFER)
-        self.count = handle.getValueState("count", _COUNT)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        batch = pd.concat(frames, ignore_index=True).sort_values(["hit_t", "hit_id"], kind="stable")
-        buf = [tuple(x) for x in self.buffer.get()] if self.buffer.exists() else []
-        fired = int(self.count.get()[0]) if self.count.exists() else 0
-        out = []
-        for t, i, v, label in zip(batch["hit_t"], batch["hit_id"], batch["hit_value"], batch["hit_label"]):
-            t, i, v = int(t), int(i), int(v)
-            if self.ttl_us is not None:
-                buf = [h for h in buf if h[0] + self.ttl_us > t]
-            buf.append((t, i, v, label))
-            if len(buf) == self.n:
-                out.append((*key, fired, [h[2] for h in buf], [h[1] for h in buf], [h[3] for h in buf],
-                            pd.Timestamp(t, unit="us", tz="UTC")))
-                fired += 1
-                buf = []
-        self.buffer.clear()
-        if buf:
-            self.buffer.put(buf)
-        self.count.update((fired,))
-        cols = [*self.key_names, "alert_no", "values", "ids", "labels", "fired_at"]
-        yield pd.DataFrame(out, columns=cols)
-
-    def close(self) -> None:
-        pass
-
-
-
-
-class WallClockAlerts(StatefulProcessor):
-    """Like :class:`BufferedAlerts`, but buffered hits expire ``ttl_ms`` of processing time after being stored.
+    Input rows carry ``hit_t`` (time in microseconds), ``hit_id``, ``hit_value`` and ``hit_label`` (a text
+    kept with the alert). Buffered hits expire ``ttl_ms`` of processing time after being stored.
 
     The buffer is list state with a time-to-live, so the state store itself
     never returns an expired hit. Hits kept from earlier micro-batches are

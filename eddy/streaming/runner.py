@@ -12,17 +12,20 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eddy.functions.time import bucket_index, micros_of
 from eddy.operators.reports import latest_per_key
 from eddy.session import ROCKSDB_PROVIDER, new_folder
-from eddy.sources.tables import SCHEMAS, table_path
+from eddy.sources.tables import SCHEMAS, load_table, table_path
 
 BATCH_COLUMN = "batch_id"
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,25 @@ def replay_table(spark: SparkSession, base_dir: str, name: str,
     return replay(spark, table_path(base_dir, name), SCHEMAS[name], max_files_per_trigger)
 
 
+def replay_in_order(spark: SparkSession, base_dir: str, name: str, time: str, run: Callable[[DataFrame], Result],
+                    span: str = "2 days") -> Result:
+    """Feed table ``name`` to a resumable job as it arrived, however its files are ordered.
+
+    Rows are staged in slices of ``span`` by the column ``time``, oldest first;
+    ``run`` drains the stream after each, and its last result is returned.
+    Copies of a row share their time and so their slice. Rows without a time
+    never arrived.
+    """
+    table, staged, width = load_table(spark, base_dir, name), new_folder(spark, f"{name}-slices"), micros_of(span)
+    slices = table.select(bucket_index(F.col(time), span).alias("slice")).distinct().dropna().orderBy("slice").collect()
+    result = None
+    for number in [row["slice"] for row in slices] or [0]:
+        begin, end = (F.timestamp_micros(F.lit(i * width)) for i in (number, number + 1))
+        table.where((F.col(time) >= begin) & (F.col(time) < end)).write.mode("append").parquet(staged)
+        result = run(replay(spark, staged, SCHEMAS[name]))
+    return result
+
+
 def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
           every: str | None = None) -> StreamingQuery:
     """Run ``writer`` until every file present at start is processed and committed, then stop it.

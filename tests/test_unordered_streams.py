@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.plans import readings, rules, streams, text
+from eddy.plans import alerts, readings, rules, stream_alerts, streams, text
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +31,20 @@ def test_stream_equals_batch(spark, shuffled, stream, batch):
     columns = sorted(set(got.columns) & set(want.columns))
     rows = lambda df: sorted(map(str, df.select(columns).collect()))
     assert rows(got) == rows(want) != []
+
+
+@pytest.mark.parametrize(
+    ("stream", "batch"),
+    [
+        (stream_alerts.stream_keyed_alerts, alerts.keyed_alerts),
+        (stream_alerts.keyed_alert_job, alerts.expiring_keyed_alerts),
+        (stream_alerts.global_alert_job, alerts.global_alerts),
+        (stream_alerts.stream_sharded_global_alerts, alerts.sharded_global_alerts),
+        (streams.socket_word_count_job, text.windowed_word_count),
+    ],
+)
+def test_ordered_job_equals_batch(spark, shuffled, stream, batch):
+    got, want = stream(spark, shuffled), batch(spark, shuffled)
+    columns = sorted(set(got.columns) & set(want.columns))
+    rows = lambda df: sorted(map(str, df.select(columns).collect()))
+    assert rows(got) == rows(want) != []
