@@ -95,13 +95,15 @@ def stream_tumbling_counts(spark: SparkSession, base_dir: str, max_files_per_tri
 def watermarked_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor 5-second window counts of measurement time; readings behind a 10-minute watermark are dropped."""
     folders = JobFolders.fresh(spark, "watermarked-tumbling")
-    r = replay_table(spark, base_dir, "readings").withWatermark("recorded_at", "10 minutes")
-    r = r.dropDuplicatesWithinWatermark(["reading_id"])
-    counts = r.groupBy("sensor_key", F.window("recorded_at", WINDOW).alias("window")).agg(
-        F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
-    out = counts.select("sensor_key", F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "readings", "hits", "total")
-    write_files(out, folders)
+
+    def count(readings: DataFrame) -> StreamingQuery:
+        r = readings.withWatermark("recorded_at", "10 minutes").dropDuplicatesWithinWatermark(["reading_id"])
+        counts = r.groupBy("sensor_key", F.window("recorded_at", WINDOW).alias("window")).agg(
+            F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
+        return write_files(counts.select("sensor_key", F.col("window.start").alias("window_start"),
+                                         F.col("window.end").alias("window_end"), "readings", "hits", "total"), folders)
+
+    replay_in_order(spark, base_dir, "readings", "arrived_at", count)
     return read_output(spark, folders)
 
 

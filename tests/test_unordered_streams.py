@@ -48,3 +48,9 @@ def test_ordered_job_equals_batch(spark, shuffled, stream, batch):
     columns = sorted(set(got.columns) & set(want.columns))
     rows = lambda df: sorted(map(str, df.select(columns).collect()))
     assert rows(got) == rows(want) != []
+
+
+def test_readings_behind_the_watermark_are_dropped(spark, shuffled):
+    total = lambda df: df.agg(F.sum("readings")).first()[0]
+    kept, every = total(streams.watermarked_tumbling_counts(spark, shuffled)), total(readings.tumbling_counts(spark, shuffled))
+    assert 0.9 * every < kept < every
