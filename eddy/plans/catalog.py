@@ -50,6 +50,7 @@ QUERIES = {
     "ingest_readings": ingest.ingest_readings,
     "ingest_order_events": ingest.ingest_order_events,
     "stream_keyed_alerts": stream_alerts.stream_keyed_alerts,
+    "stream_expiring_alerts_by_batches": stream_alerts.stream_expiring_alerts_by_batches,
     "keyed_alert_job": stream_alerts.keyed_alert_job,
     "global_alert_job": stream_alerts.global_alert_job,
     "stream_sharded_global_alerts": stream_alerts.stream_sharded_global_alerts,

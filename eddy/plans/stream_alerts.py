@@ -35,9 +35,14 @@ def stream_keyed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_columns(_replayed(spark, base_dir, "stream-keyed-alerts", KEYED))
 
 
+def stream_expiring_alerts_by_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed alerts whose readings expire one second after arrival; open buffers go from one micro-batch to the next."""
+    return keyed_columns(_replayed(spark, base_dir, "expiring-alerts", KEYED, TTL))
+
+
 def keyed_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming keyed alerts whose buffered readings expire one second after arrival, with labels."""
-    alerts = keyed_columns(_replayed(spark, base_dir, "keyed-alert-job", KEYED, TTL))
+    alerts = stream_expiring_alerts_by_batches(spark, base_dir)
     return alerts.withColumn("label", F.concat(F.col("sensor_key"), F.lit(KEYED_LABEL_SUFFIX)))
 
 

@@ -37,6 +37,7 @@ def test_stream_equals_batch(spark, shuffled, stream, batch):
     ("stream", "batch"),
     [
         (stream_alerts.stream_keyed_alerts, alerts.keyed_alerts),
+        (stream_alerts.stream_expiring_alerts_by_batches, alerts.expiring_keyed_alerts),
         (stream_alerts.keyed_alert_job, alerts.expiring_keyed_alerts),
         (stream_alerts.global_alert_job, alerts.global_alerts),
         (stream_alerts.stream_sharded_global_alerts, alerts.sharded_global_alerts),
