@@ -1,20 +1,20 @@
 """A persisted table kept current by upserts, stored as numbered snapshots.
 
-Each merge writes the full current table as a new ``version=N`` partition
-under the table folder through Spark's committed writer; readers take the
-highest version. A merge that fails midway leaves the previous versions
-intact. Merging is ``latest row per key by order`` over the union of the
+Each merge writes the full current table to a folder of its own, then adds a
+row to the commit log; readers take the folder of the highest version there.
+What a merge that fails midway has written is never read. Merging is ``latest row per key by order`` over the union of the
 current table and the batch, so merging a batch twice, or any split of the
 changes in order, gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eddy.operators.reports import latest_per_key
 
@@ -28,21 +28,27 @@ class VersionedTable:
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order = list(order)
 
+    def _newest(self) -> Row | None:
+        """The last row of the commit log, or None for a table never written."""
+        try:
+            log = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/commits")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return log.orderBy(F.desc("version")).first()
+
     def version(self) -> int | None:
         """Highest committed version, or None for a table never written."""
-        try:
-            versions = self.spark.read.parquet(self.path).select("version")
-        except AnalysisException:
-            return None
-        row = versions.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        newest = self._newest()
+        return None if newest is None else newest["version"]
 
     def current(self) -> DataFrame:
-        """The table at its highest version (empty reads raise, as for a missing table)."""
-        v = self.version()
-        if v is None:
+        """The table at its highest version (raises for a table never written)."""
+        newest = self._newest()
+        if newest is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(self.path).where(F.col("version") == v).drop("version")
+        return self.spark.read.parquet(f"{self.path}/{newest['folder']}")
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert ``batch`` and commit it as the next version; returns that version."""
@@ -50,7 +56,8 @@ class VersionedTable:
         cols = batch.columns
         rows = batch if v is None else self.current().select(*cols).unionByName(batch)
         merged = latest_per_key(rows, self.keys, self.order, [c for c in cols if c not in self.keys])
-        nxt = 0 if v is None else v + 1
-        merged.select(*cols).withColumn("version", F.lit(nxt)).write.mode("append") \
-            .partitionBy("version").parquet(self.path)
+        nxt, folder = 0 if v is None else v + 1, f"data-{uuid.uuid4().hex}"
+        merged.select(*cols).write.parquet(f"{self.path}/{folder}")
+        commit = self.spark.range(1).select(F.lit(nxt).cast("long").alias("version"), F.lit(folder).alias("folder"))
+        commit.write.mode("append").parquet(f"{self.path}/commits")
         return nxt
