@@ -69,13 +69,14 @@ def replicate(df: DataFrame, n: int, name: str = "replica") -> DataFrame:
 
 
 def partition_report(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Rows, distinct keys and rows of the largest key in each of the ``n`` partitions, empty ones included.
+    """Rows, distinct keys and rows of the largest key in each of ``n`` partitions, empty ones included,
+    were ``df`` partitioned by ``key``.
 
-    ``df`` must already be partitioned into ``n`` partitions; the partition
-    id is read where the rows lie, before the report's own aggregation.
+    Rows are counted per key first; only the counts go to the ``n`` partitions,
+    where :func:`by_key` puts them as it would put the rows.
     """
-    tagged = with_partition(df.select(key))
-    per_key = tagged.groupBy("partition", key).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = with_partition(by_key(per_key, n, key))
     per_part = per_key.groupBy("partition").agg(
         F.sum("_rows").cast("long").alias("row_count"), F.count(F.lit(1)).alias("key_count"),
         F.max("_rows").cast("long").alias("max_key_rows"))

@@ -77,5 +77,4 @@ def rows_per_worker(rows: DataFrame) -> DataFrame:
 
 def partition_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, keys and largest key per partition after keying readings by sensor over eight partitions."""
-    readings = load_table(spark, base_dir, "readings").select("sensor_key")
-    return report(by_key(readings, 8, "sensor_key"), "sensor_key", 8)
+    return report(load_table(spark, base_dir, "readings"), "sensor_key", 8)
