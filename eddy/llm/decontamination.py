@@ -1,9 +1,9 @@
 """Finding benchmark questions in documents, also when their details were changed.
 
-Texts are brought to templates: numbers, names and units of measure become
-typed placeholders, other words are lower-cased without outer punctuation.
-Windows of template words are joined by hash with the windows of the
-benchmark. A window counts if its slots are filled consistently: whatever
+Words are lower-cased without punctuation. Windows of words are joined by hash
+with the windows of the benchmark, once as they are and once for each set of
+:data:`TEMPLATES`, where numbers, units of measure and names become typed
+placeholders. A window counts if its slots are filled consistently: whatever
 stands in one slot of the question is replaced by the same filling wherever it
 recurs in the document, and by different ones for different contents.
 """
@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.texts import LOWER, map_texts, prefix_sums, range_hash, raw, scramble, word_spans
+from eddy.llm.texts import LOWER, map_texts, prefix_sums, range_hash, raw, word_spans
 
-#: Template words in a window.
+#: Words in a window; a shorter question is one window.
 WINDOW = 13
-#: Least number of words in a window that are not placeholders.
+#: Least number of words beside the placeholders of a window; with fewer, only its own words count.
 LEAST_PLAIN = 6
 #: Size in bits of the filter through which windows pass before the join; fixed, so that it can be sent to all tasks.
 FILTER_BITS = 23
@@ -33,7 +34,11 @@ UNITS = (
     "dollar dollars euro euros cent cents percent degrees"
 ).split()
 
-_PLAIN, _NUMBER, _NAME, _UNIT = 0, 1, 2, 3
+_PLAIN, _NUMBER, _NAME, _UNIT, _OPENER = 0, 1, 2, 3, 4
+#: Kinds of words that become placeholders, from none to all; each set holds those before it.
+TEMPLATES = ((), (_NUMBER, _UNIT, _NAME))
+#: What stands for a word of each kind. A name at the beginning of a sentence may stand inside one elsewhere.
+_PLACEHOLDER = np.array([0, 1, 2, 3, 2], np.uint64)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _UPPER = np.zeros(256, bool)
@@ -60,13 +65,14 @@ def _word_hashes(parts: list[str]) -> np.ndarray:
 _UNIT_HASHES = _word_hashes(UNITS)
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash, own hash and kind of each word, and the first word of each text.
+def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and kind of each word, and the first word of each text.
 
     A number is a word whose first letter or digit is a digit. A name is a word
-    of two letters or more that begins with a capital, not all in capitals and
-    not at the beginning of a sentence or text. A unit is one of
-    :data:`UNITS` after a number. Words of punctuation only are left out.
+    of two letters or more that begins with a capital and is not all in
+    capitals; at the beginning of a sentence or text it is an opener, which may
+    be a name or not. A unit is one of :data:`UNITS` after a number. Words of
+    punctuation only are left out.
     """
     data, at = raw(texts)
     begin, end, first = word_spans(data, at)
@@ -84,44 +90,65 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     own = range_hash(prefix_sums(kept), a, b)
     head, second = data[places[a]], data[places[np.minimum(a + 1, b - 1)]]
     kind = np.where(_DIGIT[head], _NUMBER, _PLAIN)
-    kind[_UPPER[head] & (b - a > 1) & ~_UPPER[second] & ~opens] = _NAME
+    named = _UPPER[head] & (b - a > 1) & ~_UPPER[second]
+    kind[named] = np.where(opens[named], _OPENER, _NAME)
     unit = np.isin(own, _UNIT_HASHES)
     after = np.zeros(len(kind), bool)
     after[1:] = kind[:-1] == _NUMBER
     after[first[first < len(kind)]] = False
     kind[unit & after] = _UNIT
-    return np.where(kind == _PLAIN, own, kind.astype(np.uint64)), own, kind, first
+    return own, kind, first
 
 
-def windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text, position, own words and kinds of each template window with enough plain words.
+def windows(texts: pa.Array, widths: list[int], whole: bool, bits: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Text, hash, width, hash of the own words, and slots of each window in each template.
 
-    A text shorter than ``width`` has none.
+    Slots are the words behind placeholders. With ``whole``, widths but the
+    last are only for texts of just so many words. Windows whose hash is not in
+    the filter ``bits`` are left out.
     """
-    words, own, kind, first = template(texts)
-    of = np.repeat(np.arange(len(texts)), np.diff(first))
-    n = max(0, len(words) - width + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(width):
-        out = scramble(out * np.uint64(3) + words[k : k + n])
-    plain = np.concatenate([[0], np.cumsum(kind == _PLAIN)])
-    inside = np.flatnonzero((of[:n] == of[width - 1 :][:n]) & (plain[width:][:n] - plain[:n] >= min(LEAST_PLAIN, width)))
-    at = inside[:, None] + np.arange(width)
-    return out[inside], of[inside], inside - first[of[inside]], own[at], kind[at]
-
-
-def _rows(width: int, bits: np.ndarray | None):
-    """``(hash, slots)`` for each window, or for those that pass the filter; slots are the words behind placeholders."""
+    own, kind, first = typed_words(texts)
+    length = np.diff(first)
+    of = np.repeat(np.arange(len(texts)), length)
+    plain = prefix_sums(own)
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), [])]
+    begins = []
+    for width in widths:
+        n = max(0, len(own) - width + 1)
+        inside = of[:n] == of[width - 1 :][:n]
+        if whole and width != widths[-1]:
+            inside &= length[of[:n]] == width
+        begins.append(np.flatnonzero(inside))
+    before = np.zeros(len(own) + 1, np.int64)
+    for kinds in TEMPLATES:
+        slot = np.isin(np.arange(len(_PLACEHOLDER)), kinds)[kind]
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        sums = prefix_sums(np.where(slot, _PLACEHOLDER[kind], own)) if kinds else plain
+        for width, at in zip(widths, begins, strict=True):
+            if kinds:  # the same as in the template before where no slot is added
+                filled = slots[at + width] - slots[at]
+                at = at[(filled > before[at + width] - before[at]) & (width - filled >= LEAST_PLAIN)]
+            found = range_hash(sums, at, at + width)
+            if bits is not None:
+                place = (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                passed = (bits[place >> 3] >> (place & 7) & 1).astype(bool)
+                at, found = at[passed], found[passed]
+            behind = [own[i : i + width][slot[i : i + width]].view(np.int64).tolist() for i in at.tolist()]
+            out.append((of[at], found, np.full(len(at), width), range_hash(plain, at, at + width), behind))
+        before = slots
+    text, found, width, words, behind = zip(*out, strict=True)
+    return *map(np.concatenate, (text, found, width, words)), [x for part in behind for x in part]
+
+
+def _rows(widths: list[int], bits: np.ndarray | None = None):
+    """``(hash, width, words, slots)`` for each window of questions, or for those of documents that pass the filter."""
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        found, of, _, own, kind = windows(texts, width)
-        if bits is not None:
-            place = (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            passed = (bits[place >> 3] >> (place & 7) & 1).astype(bool)
-            found, of, own, kind = found[passed], of[passed], own[passed], kind[passed]
-        slots = pa.array([o[k != _PLAIN].astype(np.int64, copy=False).tolist() for o, k in zip(own.view(np.int64), kind, strict=True)], pa.list_(pa.int64()))
-        rows = pa.StructArray.from_arrays([pa.array(found.view(np.int64)), slots], ["hash", "slots"])
-        ends = np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)
+        of, found, width, words, slots = windows(texts, widths, bits is None, bits)
+        order = np.argsort(of, kind="stable")
+        columns = [pa.array(found.view(np.int64)), pa.array(width.astype(np.int32)), pa.array(words.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))]
+        rows = pa.StructArray.from_arrays([c.take(pa.array(order)) for c in columns], ["hash", "width", "words", "slots"])
+        ends = np.searchsorted(of[order], np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), rows)]
 
     return work
@@ -132,16 +159,18 @@ def consistent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         asked, filled = batch.column("asked").to_pylist(), batch.column("filled").to_pylist()
         good = [len(set(zip(a, f, strict=True))) == len(set(a)) == len(set(f)) for a, f in zip(asked, filled, strict=True)]
-        yield batch.filter(pa.array(good, pa.bool_())).select(["doc_id", "text_hash", "item_id", "hash"])
+        yield batch.filter(pa.array(good, pa.bool_())).select(["doc_id", "text_hash", "item_id", "words"])
 
 
-def _filter_of(items: DataFrame) -> np.ndarray:
-    """A bit for each hash prefix that occurs in ``items``; at most 2^(FILTER_BITS - 3) bytes."""
+def _filter_of(items: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bit for each hash prefix that occurs in ``items``, at most 2^(FILTER_BITS - 3) bytes, and the widths of windows there."""
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    by_byte = items.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(F.pow(F.lit(2), place % 8).cast("int")).alias("bits"))
+    by_byte = items.groupBy(F.shiftright(place, 3).alias("byte")).agg(
+        F.bit_or(F.pow(F.lit(2), place % 8).cast("int")).alias("bits"), F.collect_set("width").alias("widths")
+    )
     found, bits = by_byte.toArrow(), np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     bits[found["byte"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+    return bits, pc.unique(pc.list_flatten(found["widths"])).sort().to_pylist()
 
 
 def find_contaminated(
@@ -154,26 +183,27 @@ def find_contaminated(
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, n_windows)`` for each document and benchmark item with a window in common.
 
-    ``n_windows`` counts the item's different windows found. Items and
-    documents with fewer than ``width`` template words, null and empty texts
-    have no windows. Repeated rows are reported once. Null ids are reported as
+    ``n_windows`` counts the item's different windows found. An item with fewer
+    than ``width`` words is one window, so a single word is found wherever it
+    stands. Null and empty texts have no windows. Repeated rows are reported once. Null ids are reported as
     null. Other columns are not read. An empty table on either side gives an
     empty table.
     """
-    shape = "windows array<struct<hash:long,slots:array<long>>>"
-    asked = map_texts(benchmark, {"item_id": F.col(item_column)}, F.col("text"), shape, _rows(width, None))
-    asked = asked.select("item_id", F.explode("windows").alias("w")).select("item_id", "w.hash", F.col("w.slots").alias("asked")).distinct()
+    shape = "windows array<struct<hash:long,width:int,words:long,slots:array<long>>>"
+    asked = map_texts(benchmark, {"item_id": F.col(item_column)}, F.col("text"), shape, _rows(list(range(1, width + 1))))
+    asked = asked.select("item_id", F.explode("windows").alias("w")).select("item_id", "w.hash", "w.width", "w.words", F.col("w.slots").alias("asked")).distinct()
+    bits, widths = _filter_of(asked)
     keep = {"doc_id": F.col(id_column), "text_hash": F.xxhash64(F.col(text_column).cast("string"))}
-    found = map_texts(docs, keep, F.col(text_column), shape, _rows(width, _filter_of(asked)))
+    found = map_texts(docs, keep, F.col(text_column), shape, _rows(widths, bits))
     found = found.select("doc_id", "text_hash", F.explode("windows").alias("w")).select("doc_id", "text_hash", "w.hash", F.col("w.slots").alias("filled"))
     item_type = benchmark.schema[item_column].dataType.simpleString()
     doc_type = docs.schema[id_column].dataType.simpleString()
     return (
         found.join(asked, "hash")
-        .select("doc_id", "text_hash", "item_id", "hash", "asked", "filled")
-        .mapInArrow(consistent, f"doc_id {doc_type}, text_hash long, item_id {item_type}, hash long")
+        .select("doc_id", "text_hash", "item_id", "words", "asked", "filled")
+        .mapInArrow(consistent, f"doc_id {doc_type}, text_hash long, item_id {item_type}, words long")
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.count_distinct("hash").alias("n_windows"))
+        .agg(F.count_distinct("words").alias("n_windows"))
     )
 
 

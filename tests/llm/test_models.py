@@ -89,3 +89,20 @@ def test_changed_questions_are_found_and_others_are_not(spark, documents):
     left = drop_contaminated(documents(rows), benchmark)
     assert {0, 1, 2, 3, 4, 7} <= {r.doc_id for r in left.collect()} and left.columns == documents([]).columns
     assert find_contaminated(documents([]), benchmark).count() == 0
+
+
+# The questions below are made up.
+ASKED = [
+    "What is the capital of France?",
+    "12 + 30 + 7 + 9 + 41 + 5 + 63 + 8 + 17 + 22 + 90 + 4 + 33 + 6 = ?",
+    "Nora and Emil walk from Lund to Ystad in 3 days and then rest at the house of Nora for a week",
+    "Tom has 3 apples and a pear in his bag. Tom gives 2 apples to the girl next door. How many are left?",
+]
+
+
+def test_short_and_number_heavy_questions_are_found(spark, documents):
+    benchmark = spark.createDataFrame(list(enumerate(ASKED)), "item_id long, text string")
+    rows = [(i, f"so {q} yes") for i, q in enumerate(ASKED)]
+    rows += [(90, "What is the capital of"), (91, ASKED[1].replace("30", "31").replace("63", "62").replace("90", "91"))]
+    found = {(r.doc_id, r.item_id) for r in find_contaminated(documents(rows), benchmark).collect()}
+    assert found == {(i, i) for i in range(len(ASKED))}
