@@ -3,9 +3,10 @@
 Words are lower-cased without punctuation. Windows of words are joined by hash
 with the windows of the benchmark, once as they are and once for each set of
 :data:`TEMPLATES`, where numbers, units of measure and names become typed
-placeholders. A window counts if its slots are filled consistently: whatever
-stands in one slot of the question is replaced by the same filling wherever it
-recurs in the document, and by different ones for different contents.
+placeholders. So a copy is found in any case of letters, and a changed question
+wherever its names stand. A window counts if its slots are filled consistently:
+whatever stands in one slot of the question is replaced by the same filling
+wherever it recurs in the document, and by different ones for different contents.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ UNITS = (
 
 _PLAIN, _NUMBER, _NAME, _UNIT, _OPENER = 0, 1, 2, 3, 4
 #: Kinds of words that become placeholders, from none to all; each set holds those before it.
-TEMPLATES = ((), (_NUMBER, _UNIT, _NAME))
+TEMPLATES = ((), (_NUMBER, _UNIT), (_NUMBER, _UNIT, _NAME), (_NUMBER, _UNIT, _NAME, _OPENER))
 #: What stands for a word of each kind. A name at the beginning of a sentence may stand inside one elsewhere.
 _PLACEHOLDER = np.array([0, 1, 2, 3, 2], np.uint64)
 _DIGIT = np.zeros(256, bool)

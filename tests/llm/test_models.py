@@ -106,3 +106,19 @@ def test_short_and_number_heavy_questions_are_found(spark, documents):
     rows += [(90, "What is the capital of"), (91, ASKED[1].replace("30", "31").replace("63", "62").replace("90", "91"))]
     found = {(r.doc_id, r.item_id) for r in find_contaminated(documents(rows), benchmark).collect()}
     assert found == {(i, i) for i in range(len(ASKED))}
+
+
+def test_questions_are_found_in_any_case(spark, documents):
+    benchmark = spark.createDataFrame(list(enumerate(ASKED)), "item_id long, text string")
+    rows = [(10 * i + k, f"so {t} yes") for i, q in enumerate(ASKED) for k, t in enumerate([q.lower(), q.upper()])]
+    found = {(r.doc_id, r.item_id) for r in find_contaminated(documents(rows), benchmark).collect()}
+    assert found == {(10 * i + k, i) for i in range(len(ASKED)) for k in range(2)}
+
+
+def test_names_that_begin_sentences_may_change(spark, documents):
+    benchmark = spark.createDataFrame(list(enumerate(ASKED)), "item_id long, text string")
+    changed = ASKED[3].replace("Tom", "Anna").replace("3", "8")
+    uneven = "Tom has 3 apples and a pear in his bag. Anna gives 2"
+    rows = [(1, changed), (2, "Today " + changed), (3, ASKED[3].lower().replace("3", "8")), (4, uneven), (5, ASKED[3])]
+    found = {r.doc_id: r.n_windows for r in find_contaminated(documents(rows), benchmark).collect()}
+    assert found == {1: found[5], 2: found[5], 3: found[5]} | {5: found[5]}
