@@ -2,7 +2,8 @@
 
 Vectors of one label are spread over shards around cluster centres. A vector
 is searched in the shard of its nearest centre and stands in every shard to
-which a near neighbour may belong, so shards overlap. On each shard a graph is
+which a near neighbour may belong, so shards overlap. How far is measured on the
+links that some vectors have in their whole label. On each shard a graph is
 built whose edges lead to close neighbours in different directions; a vector's
 edges from all its shards are joined. A search runs greedily from the medoid
 towards the query and then spreads to everything within range. Its recall is
@@ -34,6 +35,8 @@ BACK_EDGES = 3
 VIEW = 24
 #: Queries of a task whose recall is audited, and the least recall there.
 AUDITED, LEAST_RECALL = 64, 0.99
+#: Vectors of a label whose links to all others are looked at to tell how far its shards must overlap.
+OVERLAP_ROWS = 1_000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -54,23 +57,38 @@ def centres(vectors: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
     return out
 
 
-def shards_of(vectors: np.ndarray, middles: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def borders(vectors: np.ndarray, middles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The own shard of each vector, and how far it is from the border of each shard."""
+    score = vectors @ middles.T
+    own = score.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * middles @ middles.T, 1e-12))[own]
+    return own, (score[np.arange(len(own)), own][:, None] - score) / apart
+
+
+def shards_of(vectors: np.ndarray, middles: np.ndarray, reach: float, margin: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and shard of each membership, and whether the shard is the row's own.
 
     Beside its own shard a vector stands in those whose border is near: within
     four standard deviations of how far a neighbour at distance ``reach``
-    differs in one direction.
+    differs in one direction if it differs in all alike, or within ``margin``.
     """
-    score = vectors @ middles.T
-    own = score.argmax(axis=1)
-    apart = np.sqrt(np.maximum(2 - 2 * middles @ middles.T, 1e-12))[own]
-    border = (score[np.arange(len(own)), own][:, None] - score) / apart
-    near = border <= 4 * reach / np.sqrt(vectors.shape[1])
+    own, border = borders(vectors, middles)
+    near = border <= max(4 * reach / np.sqrt(vectors.shape[1]), margin)
     near[np.arange(len(own)), own] = True
     row, shard = np.nonzero(near)
     return row, shard, shard == own[row]
 
 
+def margin_for(queries: np.ndarray, vectors: np.ndarray, middles: np.ndarray, least: float) -> float:
+    """How far from a border vectors must stand beyond it for all links of the queries to be found."""
+    home, (_, border) = borders(queries, middles)[0], borders(vectors, middles)
+    margin = 0.0
+    for begin in range(0, len(queries), SHARD_ROWS):
+        query, at = np.nonzero(queries[begin : begin + SHARD_ROWS] @ vectors.T >= least)
+        margin = max(margin, border[at, home[begin + query]].max(initial=0.0))
+    return float(margin) + 1e-6
+
+
 def pruned_graph(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
     """The neighbours of each vector; -1 fills the rest.
 
@@ -245,6 +263,23 @@ def near_duplicate_vectors(
     reach = float(np.sqrt(2 - 2 * least))
     sent = vectors.sparkSession.sparkContext.broadcast(middles)  # at most 2 * SAMPLE_ROWS vectors
 
+    # Links from some vectors to all of their label tell how far shards must overlap.
+    asked = {k: unit(np.stack(own["vector"].iloc[:OVERLAP_ROWS])) for k, own in drawn.groupby("label") if len(middles[k]) > 1}
+    margins = {}
+    if asked:
+        queries = vectors.sparkSession.sparkContext.broadcast(asked)
+
+        def measure(batches):
+            for batch in batches:
+                labels = np.array(batch.column("label").to_pylist(), object)
+                found = list(dict.fromkeys(labels))
+                own = [unit(np.array(batch.column("vector").take(pa.array(np.flatnonzero(labels == k))).to_pylist(), np.float64)) for k in found]
+                margin = [margin_for(queries.value[k], v, sent.value[k], least - 1e-9) for k, v in zip(found, own, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(margin, pa.float64())], ["label", "margin"])
+
+        large = nodes.select("label", "vector").filter(F.col("label").isin(list(asked)))
+        margins = {r["label"]: r["margin"] for r in large.mapInArrow(measure, "label string, margin double").groupBy("label").agg(F.max("margin").alias("margin")).collect()}
+
     def spread(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -254,7 +289,7 @@ def near_duplicate_vectors(
                 part = table.take(pa.array(own))
                 data = np.array(part["vector"].to_pylist(), np.float64)
                 at = sent.value.get(label)
-                row, shard, home = shards_of(unit(data), at, reach) if at is not None else (np.arange(len(own)), np.zeros(len(own), int), np.ones(len(own), bool))
+                row, shard, home = shards_of(unit(data), at, reach, margins.get(label, 0.0)) if at is not None else (np.arange(len(own)), np.zeros(len(own), int), np.ones(len(own), bool))
                 binary = pa.array([x.tobytes() for x in data], pa.binary()).take(pa.array(row))
                 columns = [part[c].combine_chunks().take(pa.array(row)) for c in ("key", "label", "copies")]
                 columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
