@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.decontamination import find_contaminated
+from eddy.llm.fill_middle import fill_in_middle, restore
 from eddy.llm.labelled import fold
 from eddy.llm.mixing import mix_sources
 from eddy.llm.near_dedup import near_duplicates
@@ -108,3 +109,17 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     kept = remove_repeats(_table(spark, base_dir, "documents"), 200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filled_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as an example for filling in its middle, and the text restored from it."""
+    made = fill_in_middle(_table(spark, base_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.char_length("prefix").cast("long").alias("prefix_chars"),
+        F.char_length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
