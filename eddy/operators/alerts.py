@@ -29,9 +29,11 @@ from eddy.operators.scan import drop_repeats, grouped, number_rows
 KEYED_LABEL_SUFFIX = "超过指定阈值"
 
 
-def hits(df: DataFrame, value: str, threshold: int | float, inclusive: bool) -> DataFrame:
-    """Rows whose ``value`` passes the threshold; the filter reaches the Parquet scan."""
+def hits(df: DataFrame, value: str, threshold: int | float | None, inclusive: bool) -> DataFrame:
+    """Rows whose ``value`` passes the threshold, or has any value if there is none; the filter reaches the Parquet scan."""
     v = F.col(value)
+    if threshold is None:
+        return df.where(v.isNotNull())
     passes = v >= F.lit(threshold) if inclusive else v > F.lit(threshold)
     return df.where(v.isNotNull() & passes)
 
@@ -60,7 +62,7 @@ def _members(n: int, payload: Sequence[str], time: str, tiebreak: str) -> Column
 
 
 def threshold_alerts(df: DataFrame, *, keys: Sequence[str] = (), value: str, time: str, tiebreak: str,
-                     threshold: int | float = 100, inclusive: bool = True, n: int = 3,
+                     threshold: int | float | None = 100, inclusive: bool = True, n: int = 3,
                      ttl: str | float | None = None, payload: Sequence[str] | None = None,
                      bucket: str = "1 minute", distinct: bool = True) -> DataFrame:
     """Alerts of ``n`` hits per group of ``keys`` (all rows form one group when empty).

@@ -46,6 +46,19 @@ def tumbling_aggregate(df: DataFrame, time: str, size: str, keys: Sequence[str],
                       *[c for c in out.columns if c not in group])
 
 
+def silences(df: DataFrame, keys: Sequence[str], time: str, row_id: str, gap: str) -> DataFrame:
+    """When a key fell silent: ``keys, last_id, last_at, silent_at`` for each time that no row of it came for ``gap``.
+
+    Every row restarts its key's timer, also one that comes exactly ``gap``
+    after the one before. ``last_id`` is the greatest id among the last rows.
+    The last silence of a key may lie in the future. Runs on batches and, with
+    a watermark on ``time``, on streams.
+    """
+    last = F.max(F.struct(F.col(time).alias("at"), F.col(row_id).alias("id")))
+    sessions = df.groupBy(*keys, F.session_window(time, f"{gap} 1 microsecond")).agg(last.alias("last"))
+    return sessions.select(*keys, F.col("last.id").alias("last_id"), F.col("last.at").alias("last_at"), plus(F.col("last.at"), gap).alias("silent_at"))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """For each key, the ``cols`` of its row that is greatest in ``order`` (ties broken by later order columns)."""
     best = F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],

@@ -101,19 +101,29 @@ def events_with_rule(rules: DataFrame, events: DataFrame, *, key: str = "order_k
     return joined.distinct()
 
 
+def follow_up_times(matches: DataFrame, delay: str, *, key: str = "order_key", ts: str = "event_ts") -> DataFrame:
+    """When the rule table is to be reported: ``delay`` after each match, once per key and time (``fire_ts``)."""
+    return matches.select(key, plus(F.col(ts), delay).alias("fire_ts")).distinct()
+
+
 def follow_ups(rules: DataFrame, matches: DataFrame, *, delay: str = "2 seconds", key: str = "order_key",
-               ts: str = "event_ts", rule_key: str = "rule_key", rule_seq: str = "rule_seq",
-               rule_ts: str = "changed_at", rule_value: str = "rule_value", bucket: str = BUCKET) -> DataFrame:
-    """The whole rule table as it stands ``delay`` after each match.
+               ts: str = "event_ts", bucket: str = BUCKET) -> DataFrame:
+    """The whole rule table as it stands ``delay`` after each match."""
+    return report_rules(rules, follow_up_times(matches, delay, key=key, ts=ts), key=key, bucket=bucket)
+
 
-    One row per distinct ``(key, fire_ts)``: ``rules_version`` (highest seq in
+def report_rules(rules: DataFrame, timers: DataFrame, *, key: str = "order_key", rule_key: str = "rule_key",
+                 rule_seq: str = "rule_seq", rule_ts: str = "changed_at", rule_value: str = "rule_value",
+                 bucket: str = BUCKET) -> DataFrame:
+    """The rule table at each timer's ``fire_ts``; timers are distinct.
+
+    One row per ``(key, fire_ts)``: ``rules_version`` (highest seq in
     force anywhere at ``fire_ts``), ``rule_count`` (keys with a change by then)
-    and ``rule_value`` (the value in force for the match's key at ``fire_ts``).
+    and ``rule_value`` (the value in force for the timer's key at ``fire_ts``).
     The global figures come from one time-ordered scan over all changes and
     timers, bucketed by time; the per-key value from a keyed as-of scan.
     """
-    timers = matches.select(F.col(key).alias("_fk"), plus(F.col(ts), delay).alias("fire_ts")).distinct()
-    timers = timers.withColumn("_tid", F.xxhash64("_fk", "fire_ts"))
+    timers = timers.select(F.col(key).alias("_fk"), "fire_ts", F.xxhash64(key, "fire_ts").alias("_tid"))
 
     per_key = rules_in_force(rules, timers, probe_key="_fk", probe_ts="fire_ts", probe_id="_tid",
                              keep=["_fk", "fire_ts"], rule_key=rule_key, rule_seq=rule_seq, rule_ts=rule_ts,
@@ -138,6 +148,39 @@ def follow_ups(rules: DataFrame, matches: DataFrame, *, delay: str = "2 seconds"
                       F.col("rule.rule_value").alias("rule_value"))
 
 
+def rule_table(rules: DataFrame, timers: DataFrame) -> DataFrame:
+    """The rule table after all ``rules``, for each timer: the columns of :func:`report_rules`."""
+    latest = rules.groupBy("rule_key").agg(F.max(F.struct("rule_seq", "rule_value")).alias("_m"))
+    figures = latest.agg(F.max("_m.rule_seq").alias("rules_version"), F.count(F.lit(1)).alias("rule_count"))
+    values = latest.select(F.col("rule_key").alias("order_key"), F.col("_m.rule_value").alias("rule_value"))
+    return (timers.join(values, "order_key", "left").join(F.broadcast(figures))
+            .select("order_key", "fire_ts", "rules_version", "rule_count", "rule_value"))
+
+
+def dispatched(rules: DataFrame, orders: DataFrame, hold: str, bucket: str = BUCKET) -> DataFrame:
+    """Orders with the hold they fell under (``hold_seq``) and the time from which they may go (``dispatched_at``).
+
+    A key is on hold while the value in force begins with ``hold``. An order
+    goes at its own time, or at the first change after it that puts another
+    value in force; ``dispatched_at`` is null if there is none.
+    """
+    keep = ["event_id", "event_ts", "order_key", "payload"]
+    own = rules_in_force(rules, orders, probe_key="order_key", probe_ts="event_ts", probe_id="event_id", keep=keep, bucket=bucket)
+    held = F.coalesce(F.col("rule.rule_value").startswith(hold), F.lit(False))
+    own = own.withColumn("hold_seq", F.when(held, F.col("rule.rule_seq"))).drop("rule")
+
+    # Of changes at one instant only the last is ever in force.
+    changes = rules.groupBy(F.col("rule_key").alias("order_key"), F.col("changed_at").alias("event_ts"))
+    changes = changes.agg(F.max_by("rule_value", "rule_seq").alias("value"))
+    lifts = changes.where(~F.coalesce(F.col("value").startswith(hold), F.lit(False))).select("order_key", "event_ts", F.lit(0).alias("_kind"))
+    both = own.where(F.col("hold_seq").isNotNull()).withColumn("_kind", F.lit(1)).unionByName(lifts, allowMissingColumns=True)
+    both = grouped(both.withColumn("_bucket", bucket_index(F.col("event_ts"), bucket)), ["order_key"], "_bucket")
+    lifted = F.when(F.col("_kind") == 0, F.col("event_ts"))
+    both = next_values(both, ["order_key"], "_bucket", ["event_ts", "_kind", "event_id"], firsts={"dispatched_at": lifted})
+    free = own.where(F.col("hold_seq").isNull()).withColumn("dispatched_at", F.col("event_ts"))
+    return free.unionByName(both.where(F.col("_kind") == 1).select(*free.columns))
+
+
 def snapshot_at(rules: DataFrame, as_of, *, key: str = "rule_key", seq: str = "rule_seq", ts: str = "changed_at",
                 value: str = "rule_value") -> DataFrame:
     """The rule table at instant ``as_of``: ``key, value, seq`` of each key's change in force.

@@ -182,3 +182,16 @@ def next_values(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     for name in firsts:
         out = out.withColumn(name, F.coalesce(F.col(f"_l_{name}"), F.col(f"_c_{name}")))
     return out.drop(*[f"_{p}_{n}" for n in firsts for p in ("v", "l", "c")])
+
+
+def number_all(df: DataFrame, order: str, pos: str = "pos") -> DataFrame:
+    """Number all rows ``1, 2, ...`` in ascending ``order`` without gaps; equal rows are neighbours, nulls come first.
+
+    Rows are cut into ranges of about equal size. Each range is numbered by
+    itself, then moved by the number of rows in the ranges before it.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.agg(F.percentile_approx(order, [i / ranges for i in range(1, ranges)] or [0.5])).first()[0] or []
+    above = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut <= F.col(order))) if cuts else F.lit(0)
+    ranged = df.withColumn("_range", F.when(F.col(order).isNull(), -1).otherwise(above)).repartition("_range")
+    return number_rows(ranged, [], "_range", [order], pos=pos).drop("_range")

@@ -1,69 +1,18 @@
-"""All named queries by name, for tools that run them in bulk (tests, timing)."""
+"""All named queries: the public functions of the plan modules that take a session and a folder of tables."""
 
 from __future__ import annotations
 
-from eddy.plans import alerts, ingest, partitions, people, readings, rules, stream_alerts, streams, text
+import inspect
+
+from eddy.plans import (alerts, ingest, partitions, people, readings, rules, stream_alerts, stream_readings,
+                        stream_rules, streams, text)
+
+MODULES = (alerts, ingest, partitions, people, readings, rules, stream_alerts, stream_readings, stream_rules, streams, text)
 
 QUERIES = {
-    "keyed_alerts": alerts.keyed_alerts,
-    "expiring_keyed_alerts": alerts.expiring_keyed_alerts,
-    "global_alerts": alerts.global_alerts,
-    "sharded_global_alerts": alerts.sharded_global_alerts,
-    "alert_counts_per_hour": alerts.alert_counts_per_hour,
-    "alert_text_lines": alerts.alert_text_lines,
-    "tokenize_lines": text.tokenize_lines,
-    "word_count": text.word_count,
-    "windowed_word_count": text.windowed_word_count,
-    "top_words_per_window": text.top_words_per_window,
-    "approx_heavy_words": text.approx_heavy_words,
-    "approx_distinct_words_per_hour": text.approx_distinct_words_per_hour,
-    "text_round_trip": text.text_round_trip,
-    "tumbling_counts": readings.tumbling_counts,
-    "latest_reading_per_sensor": readings.latest_reading_per_sensor,
-    "late_arrival_report": readings.late_arrival_report,
-    "key_skew_report": readings.key_skew_report,
-    "approx_reading_quantiles": readings.approx_reading_quantiles,
-    "approx_distinct_sensors_per_hour": readings.approx_distinct_sensors_per_hour,
-    "rule_match": rules.rule_match,
-    "rule_membership": rules.rule_membership,
-    "rule_history": rules.rule_history,
-    "rule_follow_ups": rules.rule_follow_ups,
-    "matched_events_per_window": rules.matched_events_per_window,
-    "rule_snapshot_at": rules.rule_snapshot_at,
-    "rule_snapshot_map": rules.rule_snapshot_map,
-    "rule_table_upsert": rules.rule_table_upsert,
-    "name_age_entries": people.name_age_entries,
-    "people_lookup_map": people.people_lookup_map,
-    "people_dimension_upsert": people.people_dimension_upsert,
-    "probe_miss_report": people.probe_miss_report,
-    "broadcast_lookup_job": people.broadcast_lookup_job,
-    "hash_partition": partitions.hash_partition,
-    "route_by_id": partitions.route_by_id,
-    "gather_single": partitions.gather_single,
-    "scatter_random": partitions.scatter_random,
-    "rebalance_round_robin": partitions.rebalance_round_robin,
-    "resize_partitions_down": partitions.resize_partitions_down,
-    "resize_partitions_up": partitions.resize_partitions_up,
-    "replication_job": partitions.replication_job,
-    "partition_job": partitions.partition_job,
-    "partition_report": partitions.partition_report,
-    "ingest_readings": ingest.ingest_readings,
-    "ingest_order_events": ingest.ingest_order_events,
-    "stream_keyed_alerts": stream_alerts.stream_keyed_alerts,
-    "stream_expiring_alerts_by_batches": stream_alerts.stream_expiring_alerts_by_batches,
-    "keyed_alert_job": stream_alerts.keyed_alert_job,
-    "global_alert_job": stream_alerts.global_alert_job,
-    "stream_sharded_global_alerts": stream_alerts.stream_sharded_global_alerts,
-    "wall_clock_expiring_alerts": streams.wall_clock_expiring_alerts,
-    "table_replay_stream": streams.table_replay_stream,
-    "stream_word_count": streams.stream_word_count,
-    "socket_word_count_job": streams.socket_word_count_job,
-    "processing_time_word_count": streams.processing_time_word_count,
-    "stream_tumbling_counts": streams.stream_tumbling_counts,
-    "watermarked_tumbling_counts": streams.watermarked_tumbling_counts,
-    "stream_lookup": streams.stream_lookup,
-    "stream_route_by_id": streams.stream_route_by_id,
-    "rule_match_job": streams.rule_match_job,
-    "stream_rule_follow_ups": streams.stream_rule_follow_ups,
-    "live_rule_follow_ups": streams.live_rule_follow_ups,
+    name: function
+    for module in MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "base_dir"]
 }

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eddy.operators.distribute import (by_key, gather, partition_report as report, rebalance, replicate,
                                        resize_down, resize_up, route, scatter, with_partition)
+from eddy.functions.time import floor_time
+from eddy.operators.scan import number_all
 from eddy.session import new_folder
 from eddy.sources.tables import load_table
 
@@ -58,6 +60,21 @@ def replication_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_partition(replicate(_events(spark, base_dir), 4))
 
 
+def sequence_replicas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order events numbered 1, 2, 3, ... by event id, the whole sequence delivered to each of four consumers."""
+    numbered = number_all(load_table(spark, base_dir, "order_events").select("event_id"), "event_id", "value")
+    return with_partition(replicate(numbered.select("value", "event_id"), 4))
+
+
+def hourly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order events per hour; the counts are gathered and written as one file, from which they are read."""
+    events = load_table(spark, base_dir, "order_events").select("event_id", floor_time(F.col("event_ts"), "1 hour").alias("hour_start"))
+    counts = events.distinct().groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"))
+    folder = new_folder(spark, "hourly-order-counts")
+    gather(counts).write.parquet(folder)
+    return with_partition(spark.read.schema(counts.schema).parquet(folder))
+
+
 def partition_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order events keyed by event id over two workers, projected to their order key, with the worker.
 

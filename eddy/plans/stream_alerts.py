@@ -15,6 +15,10 @@ from eddy.streaming.alerts import read_alerts, run_alerts
 from eddy.streaming.runner import JobFolders, replay, replay_in_order
 
 
+#: How often the unkeyed job saves its buffer.
+SAVED_EVERY = "1 second"
+
+
 def run_keyed_alerts(spark: SparkSession, source: str, folders: JobFolders, ttl: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain keyed alerts from the readings files at ``source`` into ``folders``; resumes from its checkpoint."""
@@ -22,11 +26,17 @@ def run_keyed_alerts(spark: SparkSession, source: str, folders: JobFolders, ttl:
     return keyed_columns(read_alerts(spark, folders))
 
 
+def run_global_alerts(spark: SparkSession, source: str, folders: JobFolders) -> DataFrame:
+    """Drain unkeyed alerts from the readings files at ``source``, saving the buffer every second; resumes like the keyed job."""
+    run_alerts(replay(spark, source, SCHEMAS["readings"]), folders, **UNKEYED, every=SAVED_EVERY)
+    return unkeyed_columns(read_alerts(spark, folders))
+
+
 def _replayed(spark: SparkSession, base_dir: str, name: str, rule: dict, ttl: str | None = None) -> DataFrame:
     """Alerts of a job that gets the readings table slice by slice."""
     folders = JobFolders.fresh(spark, name)
-    replay_in_order(spark, base_dir, "readings", "arrived_at",
-                    lambda stream: run_alerts(with_shard(stream), folders, **rule, ttl=ttl))
+    replay_in_order(spark, base_dir, {"readings": "arrived_at"},
+                    lambda source: run_alerts(with_shard(replay(spark, source, SCHEMAS["readings"])), folders, **rule, ttl=ttl))
     return read_alerts(spark, folders)
 
 
@@ -47,8 +57,12 @@ def keyed_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def global_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One checkpointed buffer for the whole stream: every third reading above 100."""
-    return unkeyed_columns(_replayed(spark, base_dir, "global-alert-job", UNKEYED))
+    """One checkpointed buffer for the whole stream: every third reading above 100.
+
+    The job stops after each slice of the table and goes on with the buffer it left.
+    """
+    folders = JobFolders.fresh(spark, "global-alert-job")
+    return replay_in_order(spark, base_dir, {"readings": "arrived_at"}, lambda source: run_global_alerts(spark, source, folders))
 
 
 def stream_sharded_global_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

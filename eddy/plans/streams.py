@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.time import floor_time, micros_of, plus
+from eddy.functions.time import floor_time, plus
 from eddy.operators.alerts import KEYED_LABEL_SUFFIX
 from eddy.operators.distribute import route, with_partition
 from eddy.operators.words import count_words, tokenize, with_text
 from eddy.plans.alerts import HITS_PER_ALERT, THRESHOLD
 from eddy.plans.people import enriched_probes
 from eddy.plans.readings import hit_count
-from eddy.sources.tables import load_table
-from eddy.streaming.runner import (JobFolders, current_view, read_output, replay_in_order, replay_table, use_state_store,
-                                   write_batches, write_files)
-from eddy.streaming.rules import RuleJobFolders, read_follow_ups, read_matches, run_rule_job
+from eddy.sources.tables import SCHEMAS, load_table
+from eddy.streaming.runner import (JobFolders, current_view, read_output, replay, replay_in_order, replay_table,
+                                   use_state_store, write_batches, write_files)
 from eddy.streaming.wallclock import wall_clock_alerts
-from eddy.streaming.windows import flush_tail, read_windows
+from eddy.streaming.windows import flush_tail, read_windows, unfinished
 
 #: How far arrival times may run backwards in a replay before rows count as late.
 ARRIVAL_SLACK = "1 minute"
@@ -58,23 +57,39 @@ def _window_words(lines: DataFrame) -> DataFrame:
                                    "word", "count"))
 
 
+def count_window_words(spark: SparkSession, source: str, folders: JobFolders) -> StreamingQuery:
+    """Append the word counts of every 5-second arrival window that the line files at ``source`` complete."""
+    lines = replay(spark, source, SCHEMAS["text_lines"]).where(F.col("line").isNotNull())
+    lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["line_id"])
+    tokens = tokenize(lines.withColumn("window", F.window("arrived_at", WINDOW)), keep=["window"])
+    counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
+    out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
+    return write_files(with_text(out), folders)
+
+
+def flush_window_words(spark: SparkSession, source: str, folders: JobFolders, query: StreamingQuery) -> DataFrame:
+    """Write the windows still open after a run of :func:`count_window_words`; returns all windows."""
+    count = lambda lines: _window_words(lines.where(F.col("line").isNotNull()).distinct())
+    lines = spark.read.schema(SCHEMAS["text_lines"]).parquet(source)
+    flush_tail(folders, unfinished(query, lines, "arrived_at", WINDOW, count))
+    return read_windows(spark, folders)
+
+
+def run_word_count(spark: SparkSession, source: str, folders: JobFolders) -> DataFrame:
+    """Word counts per 5-second window of the line files at ``source``.
+
+    Run again on the same ``folders`` after new files have come, it goes on
+    from its checkpoint; windows that were open then are replaced.
+    """
+    return flush_window_words(spark, source, folders, count_window_words(spark, source, folders))
+
+
 def socket_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 5-second arrival window, appended as each window closes; the tail is flushed at the end."""
     folders = JobFolders.fresh(spark, "socket-word-count")
-
-    def count(lines: DataFrame) -> StreamingQuery:
-        lines = lines.where(F.col("line").isNotNull())
-        lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(["line_id"])
-        tokens = tokenize(lines.withColumn("window", F.window("arrived_at", WINDOW)), keep=["window"])
-        counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
-        out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
-        return write_files(with_text(out), folders)
-
-    query = replay_in_order(spark, base_dir, "text_lines", "arrived_at", count)
-    source = load_table(spark, base_dir, "text_lines")
-    flush_tail(spark, folders, query, source.where(F.col("line").isNotNull()).dropDuplicates(["line_id"]),
-               "arrived_at", micros_of(WINDOW), _window_words)
-    return read_windows(spark, folders)
+    source, query = replay_in_order(spark, base_dir, {"text_lines": "arrived_at"},
+                                    lambda source: (source, count_window_words(spark, source, folders)))
+    return flush_window_words(spark, source, folders, query)
 
 
 def _window_counts(readings: DataFrame, window: str, time: str) -> DataFrame:
@@ -96,14 +111,14 @@ def watermarked_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame
     """Per-sensor 5-second window counts of measurement time; readings behind a 10-minute watermark are dropped."""
     folders = JobFolders.fresh(spark, "watermarked-tumbling")
 
-    def count(readings: DataFrame) -> StreamingQuery:
-        r = readings.withWatermark("recorded_at", "10 minutes").dropDuplicatesWithinWatermark(["reading_id"])
+    def count(source: str) -> StreamingQuery:
+        r = replay(spark, source, SCHEMAS["readings"]).withWatermark("recorded_at", "10 minutes").dropDuplicatesWithinWatermark(["reading_id"])
         counts = r.groupBy("sensor_key", F.window("recorded_at", WINDOW).alias("window")).agg(
             F.count(F.lit(1)).alias("readings"), hit_count().alias("hits"), F.sum("reading").alias("total"))
         return write_files(counts.select("sensor_key", F.col("window.start").alias("window_start"),
                                          F.col("window.end").alias("window_end"), "readings", "hits", "total"), folders)
 
-    replay_in_order(spark, base_dir, "readings", "arrived_at", count)
+    replay_in_order(spark, base_dir, {"readings": "arrived_at"}, count)
     return read_output(spark, folders)
 
 
@@ -149,27 +164,3 @@ def wall_clock_expiring_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.concat(F.col("sensor_key"), F.lit(KEYED_LABEL_SUFFIX)).alias("label"))
     write_files(out, folders, every="1 second")
     return read_output(spark, folders)
-
-
-def _rule_job(spark: SparkSession, base_dir: str, name: str, live: bool = False,
-              max_files_per_trigger: int | None = None):
-    folders = RuleJobFolders.fresh(spark, name)
-    run_rule_job(spark, replay_table(spark, base_dir, "rule_updates"), replay_table(spark, base_dir, "order_events", max_files_per_trigger), folders, live=live)
-    return folders
-
-
-def rule_match_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Two streams, rule changes and order events: matches written per micro-batch, follow-ups beside them."""
-    folders = _rule_job(spark, base_dir, "rule-match-job", max_files_per_trigger=max_files_per_trigger)
-    return read_matches(spark, folders).select(
-        "event_id", "event_ts", "order_key", "rule_seq", "rule_value")
-
-
-def stream_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Follow-ups two seconds of event time after each streamed match, reading the rule table then in force."""
-    return read_follow_ups(spark, _rule_job(spark, base_dir, "rule-follow-ups"))
-
-
-def live_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Follow-ups at processing time plus two seconds, reading every rule change received by then."""
-    return read_follow_ups(spark, _rule_job(spark, base_dir, "live-follow-ups", live=True))

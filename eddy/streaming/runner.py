@@ -10,7 +10,7 @@ nothing: the Parquet file sink commits each micro-batch exactly once, and
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eddy.functions.time import bucket_index, micros_of
+from eddy.functions.time import bucket_index
 from eddy.operators.reports import latest_per_key
 from eddy.session import ROCKSDB_PROVIDER, new_folder
 from eddy.sources.tables import SCHEMAS, load_table, table_path
+from eddy.streaming.parts import BATCH_COLUMN
 
-BATCH_COLUMN = "batch_id"
 Result = TypeVar("Result")
 
 
@@ -69,39 +69,50 @@ def replay_table(spark: SparkSession, base_dir: str, name: str,
     return replay(spark, table_path(base_dir, name), SCHEMAS[name], max_files_per_trigger)
 
 
-def replay_in_order(spark: SparkSession, base_dir: str, name: str, time: str, run: Callable[[DataFrame], Result],
-                    span: str = "2 days") -> Result:
-    """Feed table ``name`` to a resumable job as it arrived, however its files are ordered.
+def replay_in_order(spark: SparkSession, base_dir: str, times: Mapping[str, str], run: Callable[..., Result],
+                    span: str = "4 days") -> Result:
+    """Feed tables to a resumable job as they arrived, however their files are ordered.
 
-    Rows are staged in slices of ``span`` by the column ``time``, oldest first;
-    ``run`` drains the stream after each, and its last result is returned.
+    ``times`` names each table with its column of arrival. The tables are read
+    once and cut into slices of ``span``. These are added to one folder per
+    table, oldest first and all tables together; after each slice ``run`` gets
+    the folders and drains what is new in them. Its last result is returned.
     Copies of a row share their time and so their slice. Rows without a time
     never arrived.
     """
-    table, staged, width = load_table(spark, base_dir, name), new_folder(spark, f"{name}-slices"), micros_of(span)
-    slices = table.select(bucket_index(F.col(time), span).alias("slice")).distinct().dropna().orderBy("slice").collect()
+    cut, feeds = {}, {name: new_folder(spark, f"{name}-feed") for name in times}
+    for name, time in times.items():
+        sliced = load_table(spark, base_dir, name).withColumn("slice", bucket_index(F.col(time), span)).dropna(subset=["slice"])
+        path = new_folder(spark, f"{name}-slices")
+        sliced.write.partitionBy("slice").parquet(path)
+        cut[name] = spark.read.schema(sliced.schema).parquet(path)
+    numbers = {row["slice"] for rows in cut.values() for row in rows.select("slice").distinct().collect()}
     result = None
-    for number in [row["slice"] for row in slices] or [0]:
-        begin, end = (F.timestamp_micros(F.lit(i * width)) for i in (number, number + 1))
-        table.where((F.col(time) >= begin) & (F.col(time) < end)).write.mode("append").parquet(staged)
-        result = run(replay(spark, staged, SCHEMAS[name]))
+    for number in sorted(numbers) or [0]:
+        for name, rows in cut.items():
+            rows.where(F.col("slice") == number).drop("slice").write.mode("append").parquet(feeds[name])
+        result = run(*feeds.values())
     return result
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-          every: str | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None,
+          done: Callable[[], bool] | None = None) -> StreamingQuery:
     """Run ``writer`` until every file present at start is processed and committed, then stop it.
 
     Waiting for the data rather than for the query to end also covers
     processing-time state, whose runs would otherwise keep scheduling empty
     micro-batches. With ``every`` (e.g. ``"1 second"``) micro-batches run on
-    that processing-time cadence instead of as one bounded run.
+    that processing-time cadence instead of as one bounded run, until ``done``
+    says so where it is given.
     """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     query = w.start(path) if path else w.start()
     try:
-        if every:
+        if done:
+            while query.isActive and not done():
+                time.sleep(0.2)
+        elif every:
             _until_idle(query)
         else:
             query.processAllAvailable()

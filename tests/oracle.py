@@ -12,12 +12,15 @@ import duckdb
 TABLES = ["readings", "text_lines", "order_events", "rule_updates", "people", "name_probes"]
 
 
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(base_dir: str, files: str = "") -> duckdb.DuckDBPyConnection:
+    """A connection with the tables of a folder as views; ``files`` tells which files a table has if it is a folder itself."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         p = Path(base_dir) / f"{t}.parquet"
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+        if not p.exists():
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}{files}')")
     return con
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.plans import alerts, readings, rules, stream_alerts, streams, text
+from eddy.plans import alerts, readings, rules, stream_alerts, stream_rules, streams, text
+from eddy.plans.catalog import QUERIES
+from eddy.plans.reference_sql import reference_sql
+from tests.oracle import diff, duck, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +26,6 @@ def shuffled(spark, data_root, tmp_path_factory):
     [
         (streams.stream_word_count, text.word_count),
         (streams.stream_tumbling_counts, readings.tumbling_counts),
-        (streams.rule_match_job, rules.rule_match),
     ],
 )
 def test_stream_equals_batch(spark, shuffled, stream, batch):
@@ -42,6 +44,8 @@ def test_stream_equals_batch(spark, shuffled, stream, batch):
         (stream_alerts.global_alert_job, alerts.global_alerts),
         (stream_alerts.stream_sharded_global_alerts, alerts.sharded_global_alerts),
         (streams.socket_word_count_job, text.windowed_word_count),
+        (stream_rules.rule_match_job, rules.rule_match),
+        (stream_rules.stream_rule_follow_ups, rules.rule_follow_ups),
     ],
 )
 def test_ordered_job_equals_batch(spark, shuffled, stream, batch):
@@ -55,3 +59,10 @@ def test_readings_behind_the_watermark_are_dropped(spark, shuffled):
     total = lambda df: df.agg(F.sum("readings")).first()[0]
     kept, every = total(streams.watermarked_tumbling_counts(spark, shuffled)), total(readings.tumbling_counts(spark, shuffled))
     assert 0.9 * every < kept < every
+
+
+@pytest.mark.parametrize("name", ["silent_sensor_job", "daily_figures_job", "order_limit_alert_job", "order_hold_job"])
+def test_ordered_job_equals_reference_sql(spark, shuffled, name):
+    con = duck(shuffled, "/*.parquet")
+    got, want = spark_rows(QUERIES[name](spark, shuffled)), duck_rows(con, reference_sql(name))
+    assert got == want != {}, diff(got, want)
