@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 #: A source gives at most so many times its own size.
 MOST_REPEATS = 3
-#: The largest rest of a budget, in words, that is fitted exactly.
+#: Twice the words of a budget that are held back and fitted exactly.
 EXACT_WORDS = 1 << 16
+#: Lengths times budget up to which all sums of documents are tried.
+ALL_SUMS = 1 << 32
 #: Documents of one length and source are ordered in parts of about this hash share.
 PARTS = 256
 
@@ -58,44 +60,55 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     )
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many documents of each length to take, at most ``counts``, for a sum close to ``budget``.
+def _nearest_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
+    """How many of each length give the largest sum up to ``budget``: a bounded knapsack, lengths taken in ``order``.
 
-    First the same share of every length, rounded down; then single further
-    documents in a seeded order of lengths while much is left; the rest by a
-    bounded knapsack over the remaining documents, which finds the sum nearest
-    to the rest from below. All lengths must be positive.
+    Bit ``s`` of a number tells whether the lengths so far reach the sum ``s``.
     """
-    total = int(lengths @ counts)
-    if budget >= total:
-        return counts.copy()
-    taken = (counts.astype(object) * budget // total).astype(np.int64)
-    rest = budget - int(lengths @ taken)
-    order = np.random.default_rng(seed).permutation(len(lengths))
+    reached, within, lots, taken = 1, (1 << (budget + 1)) - 1, [], counts * 0
     for i in order:
-        if rest <= EXACT_WORDS // 2:
-            break
-        more = min(int(counts[i] - taken[i]), 1, rest // int(lengths[i]))
-        taken[i] += more
-        rest -= more * int(lengths[i])
-    rest = min(rest, EXACT_WORDS)
-    reached, first_by, within, lots = 1, {}, (1 << (rest + 1)) - 1, []
-    for i in order:
-        spare, lot = min(int(counts[i] - taken[i]), rest // int(lengths[i])), 1
-        while spare > 0 and not reached >> rest & 1:
+        spare, lot = min(int(counts[i]), budget // int(lengths[i])), 1
+        while spare > 0 and not reached >> budget & 1:
             lot = min(lot, spare)
             new = (reached << (lot * int(lengths[i]))) & within & ~reached
             if new:
-                lots.append((i, lot))
-                first_by[len(lots) - 1] = new
+                lots.append((i, lot, new))
                 reached |= new
             spare, lot = spare - lot, lot * 2
-    sum_ = reached.bit_length() - 1
-    for k in range(len(lots) - 1, -1, -1):
-        if first_by[k] >> sum_ & 1:
-            i, lot = lots[k]
+    left = reached.bit_length() - 1
+    for i, lot, new in reversed(lots):
+        if new >> left & 1:
             taken[i] += lot
-            sum_ -= lot * int(lengths[i])
+            left -= lot * int(lengths[i])
+    return taken
+
+
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+    """How many documents of each length to take, at most ``counts``, for a sum close to ``budget`` from below.
+
+    From the longest documents to the shortest, each length gives its rounded
+    share of what is then left of the budget, so that shorter documents make up
+    for the rounding. A part of the budget is held back and filled by a bounded
+    knapsack over the remaining documents. Where that does not meet the budget,
+    a knapsack over all documents is tried, if it is small enough. All lengths
+    must be positive.
+    """
+    total = int(lengths @ counts)
+    if budget >= total:
+        return counts.copy()
+    held = min(budget, EXACT_WORDS) // 2
+    taken, left, room = counts * 0, budget - held, total
+    for i in np.argsort(-lengths):
+        length, own = int(lengths[i]), int(counts[i])
+        room -= own * length
+        share = (2 * own * left + room + own * length) // (2 * (room + own * length))
+        # Shorter documents must be able to fill what this length leaves.
+        taken[i] = min(max(share, -((room - left) // length)), own, left // length)
+        left -= int(taken[i]) * length
+    order = np.random.default_rng(seed).permutation(len(lengths))
+    taken += _nearest_sum(lengths, counts - taken, left + held, order)
+    if int(lengths @ taken) < budget and len(lengths) * budget <= ALL_SUMS:
+        return _nearest_sum(lengths, counts, budget, order)
     return taken
 
 
@@ -150,8 +163,9 @@ def mix_sources(
         F.collect_list(F.when(F.col("_length") > 0, F.col("_n"))).alias("counts"),
     )
     named = histograms.withColumn("source", F.when(F.col("_key") != "", F.substring("_key", 2, 1 << 30)))
-    targets = source_targets(named, weights, most)
-    plan = targets.select("_key", "target", "lengths", "counts").mapInPandas(
+    # Only names and sizes of the sources meet in one task, not their tables of lengths.
+    targets = source_targets(named.select("_key", "source", "source_size"), weights, most)
+    plan = histograms.join(targets.select("_key", "target"), "_key").select("_key", "target", "lengths", "counts").mapInPandas(
         _plan, "_key string, _length long, _passes long, _more long"
     )
     # The documents of a length are taken part after part until their number is reached.
@@ -172,6 +186,11 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
-    """The rows of the mix, with the columns of ``docs``; a document that the mix holds twice is there twice."""
-    mixed = mix_sources(docs, weights, most, seed).select(*docs.columns, F.col("copies").alias("_copies"))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies")))).filter("_copy > 0").drop("_copies", "_copy")
+    """The rows of the mix, with all columns of ``docs``; a document that the mix holds twice is there twice.
+
+    Null and empty texts have no words and are not taken. Null is a source and
+    an id of its own. An empty table gives an empty table.
+    """
+    row = docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    mixed = mix_sources(row, weights, most, seed).filter("copies > 0")
+    return mixed.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

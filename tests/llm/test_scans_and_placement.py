@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 
-from eddy.llm.mixing import fit_counts, mix_sources
+from eddy.llm.mixing import fit_counts, mix_sources, take_mix
 from eddy.llm.secret_scan import BASE_RULES, RULES, find_secrets, trigram_query
 from eddy.llm.sharding import assign_shards, jump_hash
 
@@ -58,6 +59,27 @@ def test_fit_counts_meets_any_budget_that_documents_allow():
     assert fit_counts(np.array([10]), np.array([5]), 27).tolist() == [2]
 
 
+def test_fit_counts_is_as_near_as_any_choice():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        lengths = np.unique(rng.integers(1, 60, 4)) * int(rng.choice([1, 7, 50_000]))
+        counts = rng.integers(1, 4, len(lengths))
+        sums = {sum(c) for c in product(*[[n * k for k in range(m + 1)] for n, m in zip(lengths.tolist(), counts.tolist(), strict=True)])}
+        budget = int(rng.integers(0, max(sums) + 1))
+        assert int(lengths @ fit_counts(lengths, counts, budget)) == max(s for s in sums if s <= budget)
+
+
+def test_few_documents_that_hold_much_of_a_source():
+    lengths, counts = np.array([10, 900_000]), np.array([100_000, 2])
+    assert fit_counts(lengths, counts, 1_300_000).tolist() == [40_000, 1]
+
+
+def test_the_mix_keeps_all_columns_of_the_documents(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 5, "x"), (2, None, None, 6, "y")], "doc_id long, text string, source string, size int, copies string")
+    taken = take_mix(docs)
+    assert taken.schema == docs.schema and {tuple(r) for r in taken.collect()} == {(1, "a b", "s", 5, "x")}
+
+
 def test_mix_follows_weights_and_takes_whole_documents(documents):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 90)) for i in range(900)] + [(900, None), (901, "w"), (901, "w")]
