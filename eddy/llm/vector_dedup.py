@@ -215,8 +215,7 @@ class _Search:
         true = np.concatenate(
             [np.einsum("ij,ij->i", exact[asks[row[i : i + 50_000]]], exact[stands[at[i : i + 50_000]]]) for i in range(0, len(row), 50_000)] or [np.zeros(0)]
         )
-        # Rounding must not part vectors whose cosine is the limit itself.
-        row, at = row[true >= self.least - 1e-15], at[true >= self.least - 1e-15]
+        row, at = row[true >= self.least], at[true >= self.least]
         copies = rows["copies"].to_numpy()
         n = np.bincount(row, copies[stands[at]], len(asks)).astype(np.int64)
         # The links of a component are told by ties to its first member.
