@@ -18,6 +18,7 @@ the hashes of its strings instead, which needs no task to hold them all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,30 @@ _LOW = np.uint64(0xFFFFFFFF)
 _PACKED = 7
 
 
-def contexts(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end byte (in its text), anchor hash and content hash of each context, and its place in the bytes."""
+class Contexts(NamedTuple):
+    """Contexts of some texts: their text, first and end byte in it and place in all bytes, and their hashes.
+
+    ``before`` and ``after`` are hashes of the anchor with half of the rest of
+    a string before or after it. A string that holds the anchor holds one of
+    these two as well. They are 0 where a text does not reach so far.
+    """
+
+    of: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    place: np.ndarray
+    anchor: np.ndarray
+    content: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+
+def contexts(texts: pa.Array, least: int) -> Contexts:
+    """All contexts of the texts, in order."""
     data, at = raw(texts)
     sums, n = prefix_sums(data), len(data) - GRAM + 1
     if n < 1:
-        return (*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64), sums)
+        return Contexts(*[np.zeros(0, np.int64)] * 4, *[np.zeros(0, np.uint64)] * 4)
     grams = range_hash(sums, np.arange(n), np.arange(GRAM, n + GRAM))
     # Smallest hash among the pieces of each string; its place in the low bits settles ties by order.
     best, width, wide = (grams & ~_LOW) | np.arange(n, dtype=np.uint64), least - GRAM + 1, 1
@@ -65,7 +84,13 @@ def contexts(texts: pa.Array, least: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(start)) - 1
     begin, end, of, anchor = start[first], start[last] + least, of[first], anchor[first]
     content = range_hash(sums, begin, end) ^ scramble((anchor - begin).astype(np.uint64))
-    return of, begin - at[of], end - at[of], grams[anchor], content, begin, sums
+    half = (least - GRAM) // 2
+    sides = []
+    for inside, low, high in ((anchor - half >= at[of], anchor - half, anchor + GRAM), (anchor + GRAM + half <= at[of + 1], anchor, anchor + GRAM + half)):
+        side = np.zeros(len(of), np.uint64)
+        side[inside] = range_hash(sums, low[inside], high[inside]) ^ np.uint64(len(sides))
+        sides.append(side)
+    return Contexts(of, begin - at[of], end - at[of], begin, grams[anchor], content, *sides)
 
 
 def _lists(of: np.ndarray, rows: int, columns: dict[str, pa.Array]) -> pa.Array:
@@ -161,24 +186,25 @@ def find_repeats(docs: DataFrame, least: int = 200, text_column: str = "text") -
     scratch, text = Scratch(docs.sparkSession, "repeats"), F.col(text_column).cast("string")
 
     def anchors(texts: pa.Array) -> list[pa.Array]:
-        of, _, _, anchor, _, _, _ = contexts(texts, least)
-        order = np.lexsort((anchor, of))
-        anchor, of = anchor[order], of[order]
+        found = contexts(texts, least)
+        side, of = np.concatenate([found.before, found.after]), np.concatenate([found.of, found.of])
+        side, of = side[side != 0], of[side != 0]
+        order = np.lexsort((side, of))
+        side, of = side[order], of[order]
         new = np.ones(len(of), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (of[1:] != of[:-1])
+        new[1:] = (side[1:] != side[:-1]) | (of[1:] != of[:-1])
         twice = np.diff(np.append(np.flatnonzero(new), len(of))) > 1
-        return [_lists(of[new], len(texts), {"hash": pa.array(anchor[new].view(np.int64)), "n": pa.array(twice + np.int8(1))})]
+        return [_lists(of[new], len(texts), {"hash": pa.array(side[new].view(np.int64)), "n": pa.array(twice + np.int8(1))})]
 
     seen = map_texts(docs, {}, text, "found array<struct<hash:long,n:tinyint>>", anchors).select(F.inline("found"))
     again = fixed_filter(seen.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1"))
 
     def places(texts: pa.Array) -> list[pa.Array]:
-        of, begin, end, anchor, content, _, _ = contexts(texts, least)
-        passed = np.flatnonzero(passes(again.value, anchor))
-        order = passed[np.lexsort((content[passed], of[passed]))]
-        of, begin, end, anchor, content = of[order], begin[order], end[order], anchor[order], content[order]
-        columns = {"begin": begin.astype(np.int32), "end": end.astype(np.int32), "anchor": anchor.view(np.int64), "content": content.view(np.int64)}
-        return [_lists(of, len(texts), {k: pa.array(v) for k, v in columns.items()})]
+        x = contexts(texts, least)
+        passed = np.flatnonzero(passes(again.value, x.before) & (x.before != 0) | passes(again.value, x.after) & (x.after != 0))
+        order = passed[np.lexsort((x.content[passed], x.of[passed]))]
+        columns = {"begin": x.begin.astype(np.int32), "end": x.end.astype(np.int32), "anchor": x.anchor.view(np.int64), "content": x.content.view(np.int64)}
+        return [_lists(x.of[order], len(texts), {k: pa.array(v[order]) for k, v in columns.items()})]
 
     shape = "found array<struct<begin:int,end:int,anchor:long,content:long>>"
     placed = map_texts(docs, {"text_hash": F.xxhash64(text)}, text, shape, places).select("text_hash", F.inline("found"))
@@ -189,24 +215,27 @@ def find_repeats(docs: DataFrame, least: int = 200, text_column: str = "text") -
     differing = by_content.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("n"), F.sum("size").alias("bytes"))
     differing = scratch.save(differing.filter("contexts > 1 and n = 1"))
     buckets = int((differing.filter(F.col("contexts") <= MOST_CONTEXTS).agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1)
-    wanted = fixed_filter(differing.select(F.col("anchor").alias("hash")))
-
-    def extracts(texts: pa.Array) -> list[pa.Array]:
-        of, _, _, anchor, content, begin, _ = found = contexts(texts, least)
-        passed = np.flatnonzero(passes(wanted.value, anchor))
-        _, first = np.unique(content[passed], return_index=True)
-        passed = np.sort(passed[first])
-        data, size = raw(texts)[0].tobytes(), found[2] - found[1]
-        parts = pa.array([data[begin[i] : begin[i] + size[i]] for i in passed], pa.binary())
-        return [_lists(of[passed], len(texts), {"anchor": pa.array(anchor[passed].view(np.int64)), "content": pa.array(content[passed].view(np.int64)), "bytes": parts})]
-
-    parts = map_texts(docs, {}, text, "found array<struct<anchor:long,content:long,bytes:binary>>", extracts).select(F.inline("found"))
+    # The bytes of each different context are taken from one text alone.
+    own = placed.join(differing.select("anchor"), "anchor").groupBy("content").agg(F.min("text_hash").alias("text_hash"))
+    wanted = fixed_filter(own.select((F.col("text_hash").bitwiseXOR(F.col("content"))).alias("hash")))
+
+    def extracts(texts: pa.Array, hashes: pa.Array) -> list[pa.Array]:
+        x = contexts(texts, least)
+        passed = np.flatnonzero(passes(wanted.value, x.content ^ hashes.to_numpy().view(np.uint64)[x.of]))
+        passed = passed[np.unique(x.content[passed], return_index=True)[1]]
+        passed = passed[np.argsort(x.of[passed], kind="stable")]
+        data, size = raw(texts)[0].tobytes(), x.end - x.begin
+        parts = pa.array([data[x.place[i] : x.place[i] + size[i]] for i in passed], pa.binary())
+        return [_lists(x.of[passed], len(texts), {"anchor": pa.array(x.anchor[passed].view(np.int64)), "content": pa.array(x.content[passed].view(np.int64)), "bytes": parts})]
+
+    parts = map_texts(docs, {"text_hash": F.xxhash64(text)}, text, "found array<struct<anchor:long,content:long,bytes:binary>>", extracts, "text_hash")
+    # Copies of a text send the same contexts; each task sends them once.
+    parts = parts.select(F.inline("found")).groupBy("anchor", "content").agg(F.min("bytes").alias("bytes"))
     parts = parts.join(differing.select("anchor", "contexts"), "anchor")
 
     def compare(rows: pa.Table) -> pa.Table:
-        content, first = np.unique(rows["content"].to_numpy(), return_index=True)
-        own = rows["bytes"].combine_chunks().take(pa.array(first)).to_pylist()
-        part, begin, end = repeated_ranges(own, least)
+        content = rows["content"].to_numpy()
+        part, begin, end = repeated_ranges(rows["bytes"].to_pylist(), least)
         return pa.table({"content": content[part], "from": begin.astype(np.int32), "to": end.astype(np.int32)})
 
     few = parts.filter(F.col("contexts") <= MOST_CONTEXTS).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
@@ -222,7 +251,7 @@ def find_repeats(docs: DataFrame, least: int = 200, text_column: str = "text") -
             content = batch.column("content").to_numpy()[of]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(content), pa.array(begin.astype(np.int32))], ["hash", "content", "from"])
 
-    many = parts.filter(F.col("contexts") > MOST_CONTEXTS).select("content", "bytes").dropDuplicates(["content"])
+    many = parts.filter(F.col("contexts") > MOST_CONTEXTS).select("content", "bytes")
     many = many.mapInArrow(strings, "hash long, content long, from int")
     twice = many.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     counted = many.join(twice, "hash").select("content", "from", (F.col("from") + least).alias("to"))

@@ -63,12 +63,12 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int]
 
 
 def map_texts(
-    docs: DataFrame, keep: dict[str, Column], text: Column, added: str, work: Callable[[pa.Array], list[pa.Array]]
+    docs: DataFrame, keep: dict[str, Column], text: Column, added: str, work: Callable[..., list[pa.Array]], *also: str
 ) -> DataFrame:
     """Columns ``keep`` of each row, then the columns ``added`` (DDL) that ``work`` makes from the texts.
 
-    ``work`` gets the texts of some rows and returns one array for each added
-    column. Input columns other than those named are not read.
+    ``work`` gets the texts of some rows, then their values of the kept columns
+    ``also``, and returns one array for each added column. Input columns other than those named are not read.
     """
     rows = docs.select(*[c.alias(name) for name, c in keep.items()], text.cast("string").alias("_text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
@@ -79,7 +79,8 @@ def map_texts(
             texts = batch.column(n)
             for begin, end in pieces(texts):
                 own = [batch.column(i).slice(begin, end - begin) for i in range(n)]
-                yield pa.RecordBatch.from_arrays(own + work(texts.slice(begin, end - begin)), names)
+                more = [own[names.index(name)] for name in also]
+                yield pa.RecordBatch.from_arrays(own + work(texts.slice(begin, end - begin), *more), names)
 
     return rows.mapInArrow(run, f"{kept}, {added}" if kept else added)
 
