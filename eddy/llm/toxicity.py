@@ -23,8 +23,10 @@ from eddy.llm.labelled import labelled_sample
 from eddy.llm.quality import logistic_curve
 from eddy.llm.texts import LOWER, map_texts, pieces, prefix_sums, range_hash, raw, sorted_distinct, word_spans
 
-#: Words in a window, and words between the starts of two windows.
-WINDOW, STRIDE = 24, 16
+#: Words in a window, and words between the starts of two windows: a passage of up to 21 words stands whole in one.
+WINDOW, STRIDE = 24, 4
+#: Words between the starts of the windows from which the network learns.
+TRAIN_STRIDE = 16
 #: Size of the recurrent state in each direction.
 HIDDEN = 6
 #: Bytes in a character sequence.
@@ -70,12 +72,12 @@ def word_inputs(word: np.ndarray, chars: np.ndarray, chars_first: np.ndarray) ->
     return np.stack([word, most, mean]).astype(np.float32)
 
 
-def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(first: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of words and text of each window. Texts without words have none."""
     n = np.diff(first)
-    number = np.where(n > 0, np.maximum(-(-(n - WINDOW) // STRIDE), 0) + 1, 0)
+    number = np.where(n > 0, np.maximum(-(-(n - WINDOW) // stride), 0) + 1, 0)
     of = np.repeat(np.arange(len(n)), number)
-    start = first[of] + STRIDE * (np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number))
+    start = first[of] + stride * (np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number))
     return start, np.minimum(first[of + 1] - start, WINDOW), of
 
 
@@ -171,7 +173,7 @@ class ToxicityModel:
         """The highest window logit of each text; texts without words have the lowest of all, -20."""
         word, first, chars, chars_first = word_buckets(texts)
         out = np.full(len(texts), -20.0)
-        start, size, of = windows(first)
+        start, size, of = windows(first, STRIDE)
         if len(start):
             inputs = word_inputs(self.word[word], self.chars[chars], chars_first)
             np.maximum.at(out, of, self.network.all_logits(inputs, start, size))
@@ -224,7 +226,7 @@ def fit_toxicity(sample: pa.Table, epochs: int = 10, seed: int = 0) -> ToxicityM
     inputs, first = np.concatenate(inputs, axis=1), np.concatenate(firsts)
 
     network, rng = Network(seed), np.random.default_rng(seed)
-    start, size, of = windows(first)
+    start, size, of = windows(first, TRAIN_STRIDE)
     mean = {k: np.zeros_like(v) for k, v in network.p.items()}
     square = {k: np.zeros_like(v) for k, v in network.p.items()}
     value, step = inputs[0][np.minimum(start + np.arange(WINDOW)[:, None], inputs.shape[1] - 1)].max(0), 0
