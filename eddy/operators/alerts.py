@@ -17,10 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eddy.functions.time import bucket_index, plus
 from eddy.operators.scan import drop_repeats, grouped, number_rows
@@ -94,9 +92,12 @@ def threshold_alerts(df: DataFrame, *, keys: Sequence[str] = (), value: str, tim
 # so this is exactly the buffer semantics. The greedy pass is sequential, but
 # its only state is how many positions at the start of a bucket are still
 # blocked by a firing in an earlier bucket (0 .. n-1). Each bucket is reduced
-# to its transfer function (entry state -> exit state), the functions are
-# chained per key over the small summary table, and each bucket then selects
-# its firings from its own entry state.
+# to its transfer function (entry state -> exit state). Some hundred buckets in
+# a row are folded into the function of their span, the spans of a key are
+# chained, and so every bucket gets its own entry state and chooses its firings.
+
+#: Buckets whose functions are folded into one.
+_SPAN = 1_000
 
 
 def _expiring(x: DataFrame, keys: list[str], time: str, n: int, ttl) -> DataFrame:
@@ -106,81 +107,54 @@ def _expiring(x: DataFrame, keys: list[str], time: str, n: int, ttl) -> DataFram
     else:
         oldest = F.col(f"prev_{n - 1}")[time]
         cand = oldest.isNotNull() & (plus(oldest, ttl) > F.col(time))
-    # The numbered hits feed four branches below; materialise them once in the
+    # The numbered hits feed the summary and the result; materialise them once in the
     # shared checkpoint folder instead of recomputing scan, shuffle and windows.
     x = x.withColumn("_cand", cand).checkpoint()
 
-    per_bucket = x.groupBy(*part).agg(
+    buckets = x.groupBy(*part).agg(
         F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"),
         F.array_sort(F.collect_list(F.when(F.col("_cand"), F.col("_pos")))).alias("_cands"),
     )
-    exits = []
-    for e in range(n):
-        allowed = F.aggregate(
-            "_cands", (F.col("_lo") + F.lit(e)).cast("long"),
-            lambda acc, c: F.when(c >= acc, c + F.lit(n)).otherwise(acc),
-        )
-        exits.append(F.greatest(allowed - F.col("_hi") - F.lit(1), F.lit(0)).cast("int"))
-    per_bucket = per_bucket.withColumn("_exits", F.array(*exits))
+    exits = [_exit_state(F.lit(entry), n) for entry in range(n)]
+    buckets = buckets.withColumn("_exits", F.array(*exits))
+    entered = buckets.join(_entry_states(buckets.select(*part, "_exits"), keys, n), part)
+    fired = F.explode(_firings(F.col("_entry"), n))
+    chosen = entered.select(*part, fired.alias("_pos"))
+    # alert_no: firings before this one in the same key, counted across buckets.
+    numbered = number_rows(chosen, keys, "_bucket", ["_pos"], pos="_k")
+    return x.join(numbered, [*part, "_pos"]).withColumn("alert_no", F.col("_k") - 1).drop("_k")
 
-    states = _chain_states(per_bucket.select(*part, "_lo", "_exits"), keys, n)
-    firing = x.where(F.col("_cand")).join(states, on=part, how="inner")
-    return _select_firings(firing, part, n)
 
+def _exit_state(entry: Column, n: int) -> Column:
+    """How many positions after a bucket its last firing blocks, if ``entry`` are blocked at its start."""
+    free = F.aggregate("_cands", (F.col("_lo") + entry).cast("long"), lambda free, c: F.when(c >= free, c + F.lit(n)).otherwise(free))
+    return F.greatest(free - F.col("_hi") - F.lit(1), F.lit(0)).cast("int")
 
-def _chain_states(summary: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Entry state of every bucket: chain the buckets' transfer functions per key.
 
-    Runs over the per-bucket summary only (one row per non-empty bucket),
-    sorted by key and bucket inside each partition.
-    """
-    schema = T.StructType([*[summary.schema[k] for k in keys], T.StructField("_bucket", T.LongType()),
-                           T.StructField("_lo", T.LongType()), T.StructField("_entry", T.IntegerType())])
-    ordered = (summary.repartition(*keys) if keys else summary.repartition(1)).sortWithinPartitions(*keys, "_bucket")
-
-    def chain(batches):
-        prev_key, state = None, 0
-        for pdf in batches:
-            entries = np.empty(len(pdf), dtype=np.int32)
-            key_vals = list(zip(*[pdf[k] for k in keys])) if keys else [()] * len(pdf)
-            for i, (kv, ex) in enumerate(zip(key_vals, pdf["_exits"])):
-                if kv != prev_key:
-                    prev_key, state = kv, 0
-                entries[i] = state
-                state = int(ex[state])
-            out = pdf[[*keys, "_bucket", "_lo"]].copy()
-            out["_entry"] = entries
-            yield out
-
-    return ordered.mapInPandas(chain, schema)
-
-
-def _select_firings(candidates: DataFrame, part: list[str], n: int) -> DataFrame:
-    """Greedy choice of firing hits inside each bucket, from the bucket's entry state.
-
-    Only the position columns pass through Python; the chosen positions are
-    joined back to the candidate rows, which carry the alert payload.
-    """
-    slim = candidates.select(*part, "_pos", "_lo", "_entry")
-    schema = T.StructType([*[slim.schema[c] for c in part], slim.schema["_pos"]])
-    ordered = slim.repartition(*part).sortWithinPartitions(*part, "_pos")
-
-    def select(batches):
-        prev, allowed = None, 0
-        for pdf in batches:
-            keep = np.zeros(len(pdf), dtype=bool)
-            part_vals = list(zip(*[pdf[c] for c in part]))
-            for i, (pv, pos, lo, entry) in enumerate(zip(part_vals, pdf["_pos"], pdf["_lo"], pdf["_entry"])):
-                if pv != prev:
-                    prev, allowed = pv, int(lo) + int(entry)
-                if pos >= allowed:
-                    keep[i] = True
-                    allowed = int(pos) + n
-            yield pdf.loc[keep, [*part, "_pos"]]
-
-    chosen = ordered.mapInPandas(select, schema)
-    fired = candidates.join(chosen, on=[*part, "_pos"], how="inner").checkpoint()
-    keys = part[:-1]
-    # alert_no: firings before this one in the same key, counted across buckets.
-    numbered = number_rows(fired, keys, "_bucket", ["_pos"], pos="_k")
-    return numbered.withColumn("alert_no", F.col("_k") - 1).drop("_k")
+def _firings(entry: Column, n: int) -> Column:
+    """Positions of a bucket's firings, if ``entry`` are blocked at its start."""
+    none = F.array().cast("array<long>")
+    begin = F.struct((F.col("_lo") + entry).cast("long").alias("free"), none.alias("fired"))
+
+    def step(state: Column, c: Column) -> Column:
+        fires = F.struct((c + F.lit(n)).alias("free"), F.concat(state["fired"], F.array(c)).alias("fired"))
+        return F.when(c >= state["free"], fires).otherwise(state)
+
+    return F.aggregate("_cands", begin, step, lambda state: state["fired"])
+
+
+def _entry_states(buckets: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The state in which each bucket of ``buckets(keys, _bucket, _exits)`` is entered (``_entry``)."""
+    through = lambda functions, entry: F.aggregate(functions, entry.cast("int"), lambda state, exits: F.get(exits, state))
+    spans = buckets.groupBy(*keys, F.floor(F.col("_bucket") / _SPAN).alias("_span"))
+    spans = spans.agg(F.array_sort(F.collect_list(F.struct("_bucket", "_exits"))).alias("_own"))
+    own = F.transform("_own", lambda b: b["_exits"])
+    spans = spans.withColumn("_through", F.array(*[through(own, F.lit(entry)) for entry in range(n)]))
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_first", through(F.collect_list("_through").over(earlier), F.lit(0)))
+
+    begin = F.struct(F.col("_first").alias("state"), F.array().cast("array<int>").alias("entries"))
+    step = lambda s, b: F.struct(F.get(b["_exits"], s["state"]).alias("state"), F.concat(s["entries"], F.array(s["state"])).alias("entries"))
+    entries = F.aggregate("_own", begin, step, lambda s: s["entries"])
+    rows = F.arrays_zip(F.transform("_own", lambda b: b["_bucket"]).alias("_bucket"), entries.alias("_entry"))
+    return spans.select(*keys, F.explode(rows).alias("_row")).select(*keys, F.col("_row")["_bucket"].alias("_bucket"), F.col("_row")["_entry"].alias("_entry"))

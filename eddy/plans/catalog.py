@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import inspect
 
-from eddy.plans import (alerts, ingest, partitions, people, readings, rules, stream_alerts, stream_readings,
-                        stream_rules, streams, text)
+from eddy.plans import (actions, alerts, ingest, partitions, people, readings, rules, stream_alerts,
+                        stream_readings, stream_rules, streams, text)
 
-MODULES = (alerts, ingest, partitions, people, readings, rules, stream_alerts, stream_readings, stream_rules, streams, text)
+MODULES = (actions, alerts, ingest, partitions, people, readings, rules, stream_alerts, stream_readings, stream_rules, streams, text)
 
 QUERIES = {
     name: function

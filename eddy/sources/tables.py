@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 _TS = T.TimestampType()
 
-#: Declared schema of each raw table. Times are UTC instants.
+#: Declared schema of each raw table. Times are UTC instants; those of events are stored without a zone.
 SCHEMAS: dict[str, T.StructType] = {
     "readings": T.StructType([
         T.StructField("reading_id", T.LongType()),
@@ -37,6 +37,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rule_key", T.StringType()),
         T.StructField("rule_value", T.StringType()),
     ]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]),
     "people": T.StructType([
         T.StructField("person_seq", T.LongType()),
         T.StructField("name", T.StringType()),

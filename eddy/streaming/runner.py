@@ -82,7 +82,7 @@ def replay_in_order(spark: SparkSession, base_dir: str, times: Mapping[str, str]
     """
     cut, feeds = {}, {name: new_folder(spark, f"{name}-feed") for name in times}
     for name, time in times.items():
-        sliced = load_table(spark, base_dir, name).withColumn("slice", bucket_index(F.col(time), span)).dropna(subset=["slice"])
+        sliced = load_table(spark, base_dir, name).withColumn("slice", bucket_index(F.col(time).cast("timestamp"), span)).dropna(subset=["slice"])
         path = new_folder(spark, f"{name}-slices")
         sliced.write.partitionBy("slice").parquet(path)
         cut[name] = spark.read.schema(sliced.schema).parquet(path)

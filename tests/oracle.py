@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["readings", "text_lines", "order_events", "rule_updates", "people", "name_probes"]
+TABLES = ["readings", "text_lines", "order_events", "rule_updates", "events", "people", "name_probes"]
 
 
 def duck(base_dir: str, files: str = "") -> duckdb.DuckDBPyConnection:
