@@ -13,7 +13,7 @@ from eddy.operators.rules import match_events
 from eddy.plans.rules import FOLLOW_UP_DELAY, MATCH_COLUMNS
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming.alerts import AlertBuffers, read_alerts
-from eddy.streaming.rules import (read_follow_ups, read_matches, run_follow_ups, run_holds, run_live_follow_ups,
+from eddy.streaming.rules import (flush_follow_ups, read_matches, run_follow_ups, run_holds, run_live_follow_ups,
                                   run_with_rules)
 from eddy.streaming.runner import JobFolders, replay, replay_in_order, replay_table
 
@@ -28,20 +28,22 @@ def _streams(spark: SparkSession, rules: str, events: str) -> tuple[DataFrame, D
     return replay(spark, rules, SCHEMAS["rule_updates"]), replay(spark, events, SCHEMAS["order_events"])
 
 
-def _followed(spark: SparkSession, base_dir: str, name: str) -> JobFolders:
+def _followed(spark: SparkSession, base_dir: str, name: str) -> tuple[JobFolders, DataFrame]:
+    """Folders of a job that has followed up all matches, and the follow-ups."""
     folders = JobFolders.fresh(spark, name)
     replay_in_order(spark, base_dir, TIMES, lambda rules, events: run_follow_ups(*_streams(spark, rules, events), folders, FOLLOW_UP_DELAY))
-    return folders
+    return folders, flush_follow_ups(spark, folders)
 
 
 def rule_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order events matched to the rule then in force for their key; follow-ups are written beside the matches."""
-    return read_matches(spark, _followed(spark, base_dir, "rule-match-job"))
+    folders, _ = _followed(spark, base_dir, "rule-match-job")
+    return read_matches(spark, folders)
 
 
 def stream_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two seconds of event time after each streamed match: the rule table as it stands then."""
-    return read_follow_ups(spark, _followed(spark, base_dir, "rule-follow-ups"))
+    return _followed(spark, base_dir, "rule-follow-ups")[1]
 
 
 def live_rule_follow_ups(spark: SparkSession, base_dir: str) -> DataFrame:

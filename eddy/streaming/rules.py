@@ -71,8 +71,8 @@ def run_follow_ups(changes: DataFrame, events: DataFrame, folders: JobFolders, d
     """Match events to rules, and report the rule table ``delay`` after each match.
 
     A report is made in the first micro-batch that reaches its time. Those that
-    are still due when the input ends are made then; a later run that goes on
-    from here makes them again, with the changes that have come meanwhile.
+    still wait when the input ends are left to :func:`flush_follow_ups`, or to a
+    later run, which goes on from here.
     """
     spark = changes.sparkSession
     matches, reports = BatchTable(spark, f"{folders.output}/matches", MATCHES), _reports(spark, folders)
@@ -86,8 +86,16 @@ def run_follow_ups(changes: DataFrame, events: DataFrame, folders: JobFolders, d
         reports.write(report_rules(rules, timers.where(due)), batch_id)
 
     run_with_rules(changes, events, folders, handle)
-    received = BatchTable(spark, f"{folders.output}-changes", changes.schema).all()
-    report_rules(received, pending.newest()).write.mode("overwrite").parquet(f"{folders.output}-last_follow_ups")
+
+
+def flush_follow_ups(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """Make the reports that wait at the end of input, as things stand; returns all.
+
+    A later run makes them again, with the changes that have come meanwhile.
+    """
+    waiting, received = BatchTable(spark, f"{folders.output}-pending", TIMERS).newest(), spark.read.parquet(f"{folders.output}-changes")
+    report_rules(received, waiting).write.mode("overwrite").parquet(f"{folders.output}-last_follow_ups")
+    return read_follow_ups(spark, folders)
 
 
 def read_matches(spark: SparkSession, folders: JobFolders) -> DataFrame:

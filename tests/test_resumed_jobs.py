@@ -17,7 +17,7 @@ from eddy.plans.stream_rules import run_order_alerts
 from eddy.plans.streams import run_word_count
 from eddy.session import new_folder
 from eddy.sources.tables import SCHEMAS
-from eddy.streaming.rules import read_follow_ups, run_follow_ups, run_live_follow_ups
+from eddy.streaming.rules import flush_follow_ups, run_follow_ups, run_live_follow_ups
 from eddy.streaming.runner import JobFolders, replay
 
 T0 = dt.datetime(2026, 5, 4)
@@ -91,7 +91,7 @@ def test_a_change_between_match_and_follow_up_shows(spark):
 
     def run():
         run_follow_ups(replay(spark, rules, SCHEMAS["rule_updates"]), replay(spark, events, SCHEMAS["order_events"]), folders)
-        return {(r.order_key, r.fire_ts, r.rules_version, r.rule_count, r.rule_value) for r in read_follow_ups(spark, folders).collect()}
+        return {(r.order_key, r.fire_ts, r.rules_version, r.rule_count, r.rule_value) for r in flush_follow_ups(spark, folders).collect()}
 
     assert run() == {("a", at(12), 1, 1, "old")}  # as things stand when the input ends
     change([(2, at(11), "a", "new"), (3, at(12.5), "b", "late")])
