@@ -151,10 +151,23 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-def lattice(text: str, begin: int, end: int) -> tuple[int, list[tuple[int, int, int, int, list[int]]]]:
-    """Number of atoms, and the candidates by their end: first and last atom, begin, end and features."""
+def covered(size: int, spans: list[Span]) -> np.ndarray:
+    """How many characters before each place of a text are in some span."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, [b for _, b, _ in spans], 1)
+    np.add.at(change, [e for _, _, e in spans], -1)
+    return np.concatenate([[0], np.cumsum(np.cumsum(change[:size]) > 0)])
+
+
+def lattice(text: str, begin: int, end: int, taken: np.ndarray | None = None) -> tuple[int, list[tuple[int, int, int, int, list[int]]]]:
+    """Number of atoms, and the candidates by their end: first and last atom, begin, end and features.
+
+    Candidates with characters that ``taken`` counts as covered are left out.
+    """
     atoms = Atoms(text, begin, end)
     found = [(i, j, atoms.start[i], atoms.end[j - 1]) for i, j in atoms.candidates()]
+    if taken is not None:
+        found = [c for c in found if taken[c[2]] == taken[c[3]]]
     return len(atoms.start), sorted(((*c, features(text, c[2], c[3])) for c in found), key=lambda c: c[1])
 
 
@@ -234,10 +247,10 @@ def fit_spans(texts: list[str | None], rounds: int = 25) -> np.ndarray:
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The strict spans, and those together with what the model adds beside them, each by kind, then start."""
     strict = strict_spans(text)
+    taken = covered(len(text), strict) if strict else None
     added = []
     for begin, end in stretches(text):
-        size, segments = lattice(text, begin, end)
-        free = [s for s in segments if not any(b < s[3] and s[2] < e for _, b, e in strict)]
+        size, free = lattice(text, begin, end, taken)
         added += decode(size, free, weights) if free else []
     return strict, sorted(strict + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -35,12 +35,19 @@ SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern``, leftmost and without overlap; ``keep`` may drop some."""
+    """Matches of ``pattern``, leftmost and without overlap; ``keep`` may drop some.
+
+    If the pattern has a group ``secret``, that group is the span, else the whole match is.
+    """
 
     kind: str
     pattern: re.Pattern
     keep: Callable[[re.Match], bool] = bool
 
+    def spans(self, text: str) -> list[tuple[int, int]]:
+        group = "secret" if "secret" in self.pattern.groupindex else 0
+        return [m.span(group) for m in self.pattern.finditer(text) if self.keep(m)]
+
 
 def rule(kind: str, pattern: str, keep: Callable[[re.Match], bool] = bool, flags: int = 0) -> Rule:
     return Rule(kind, re.compile(pattern, re.ASCII | flags), keep)
@@ -57,13 +64,14 @@ BASE_RULES = (
     rule("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
     rule("hex", r"[0-9a-f]{32,}"),
 )
-#: Public formats of keys and tokens that the base rules do not cover.
+#: Public formats of keys and tokens that the base rules do not cover. Where a secret may begin anywhere in a run of
+#: characters, only its first possible place in the run is tried, so that long runs take linear time.
 FORMAT_RULES = (
     rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    rule("url_login", r"[a-z][a-z0-9+.-]*://[^\s:@/]+:[^\s:@/]+@"),
+    rule("web_token", r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))(?P<secret>eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)"),
+    rule("url_login", r"(?<![a-z0-9+.-])[0-9+.-]*+(?P<secret>[a-z][a-z0-9+.-]*+://[^\s:@/]++:[^\s:@/]++@)"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -172,9 +180,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: st
         plain = texts.to_pylist()
         for order, (r, query) in enumerate(zip(rules, queries, strict=True)):
             for i in made[0].candidates(query, bits):
-                for m in r.pattern.finditer(plain[i] or ""):
-                    if r.keep(m):
-                        found.setdefault(int(i), []).append((m.start(), order, m.end()))
+                for begin, end in r.spans(plain[i] or ""):
+                    found.setdefault(int(i), []).append((begin, order, end))
         return [span_lists([[(rules[k].kind, s, e) for s, k, e in sorted(found.get(i, []))] for i in range(len(texts))])]
 
     return map_texts(docs, {"doc_id": F.col(id_column)}, F.col(text_column), f"spans {SPANS}", work)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,17 @@ def test_model_adds_spans_and_keeps_strict_ones(documents):
         assert len(r.strict) == (4 if r.doc_id in (None, 5) else 0)
 
 
+def test_long_contact_lists_take_linear_time():
+    weights = fit_spans([PERSONAL] * 20)
+    text = " ".join(f"name{i}@mail.example.com 555 {i:07d}" for i in range(30_000))
+    begun = time.process_time()
+    strict, spans = all_spans(text, weights)
+    assert time.process_time() - begun < 30
+    assert len(strict) == 30_000 and set(strict) <= set(spans)
+    places = sorted((b, e) for _, b, e in spans)
+    assert all(e <= b for (_, e), (b, _) in pairwise(places))
+
+
 def test_changed_questions_are_found_and_others_are_not(spark, documents):
     question = "A train leaves from the old station in Berlin with 40 people and returns to Berlin after 3 hours with half of the 40 people"
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "short")], "item_id long, text string")

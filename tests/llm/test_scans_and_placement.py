@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -33,12 +34,36 @@ def test_secrets_match_a_full_scan(documents):
     got = sorted((str(r.doc_id), [tuple(s) for s in r.spans]) for r in find_secrets(documents(rows)).collect())
     want = []
     for i, text in rows:
-        found = [(m.start(), k, m.end()) for k, r in enumerate(RULES) for m in r.pattern.finditer(text or "") if r.keep(m)]
+        found = [(begin, k, end) for k, r in enumerate(RULES) for begin, end in r.spans(text or "")]
         want.append((str(i), [(RULES[k].kind, s, e) for s, k, e in sorted(found)]))
     assert got == sorted(want)
     assert sum(len(s) for _, s in got) >= 10
 
 
+def test_formats_that_begin_inside_runs_match_their_plain_patterns():
+    plain = {
+        "url_login": r"[a-z][a-z0-9+.-]*://[^\s:@/]+:[^\s:@/]+@",
+        "web_token": r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
+    }
+    pieces = {"url_login": ["a", "9", "+", "://", ":", "@", "/", " ", "É", "b:c@"], "web_token": ["eyJ", "eyJabcdefgh", ".", "..", "x", "-", " ", "abcdefgh", ".eyJ12345678"]}
+    rng, found = random.Random(8), Counter()
+    for kind, pattern in plain.items():
+        rule = next(r for r in RULES if r.kind == kind)
+        for _ in range(20_000):
+            text = "".join(rng.choices(pieces[kind], k=rng.randint(3, 14)))
+            want = [m.span() for m in re.finditer(pattern, text)]
+            assert rule.spans(text) == want, text
+            found[kind] += len(want)
+        assert found[kind] > 100
+
+
+def test_long_runs_take_linear_time():
+    long = ["http://x " + "a" * 1_000_000, "eyJ" * 300_000, "a.eyJ" * 200_000]
+    begun = time.process_time()
+    assert [r.spans(t) for t in long for r in RULES if r.kind in ("url_login", "web_token")] == [[]] * 6
+    assert time.process_time() - begun < 10
+
+
 def test_trigram_queries_name_what_every_match_holds():
     queries = {r.kind: trigram_query(r.pattern) for r in BASE_RULES}
     assert queries["hex"] == []
