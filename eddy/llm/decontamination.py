@@ -4,9 +4,9 @@ Words are lower-cased without punctuation. Windows of words are joined by hash
 with the windows of the benchmark, once as they are and once for each set of
 :data:`TEMPLATES`, where numbers, units of measure and names become typed
 placeholders. So a copy is found in any case of letters, and a changed question
-wherever its names stand. A window counts if its slots are filled consistently:
-whatever stands in one slot of the question is replaced by the same filling
-wherever it recurs in the document, and by different ones for different contents.
+wherever its names stand. Slots must be filled consistently: inside a window,
+equal contents of slots by equal ones and different by different ones; over all
+windows of one occurrence of the question, equal contents by equal ones.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from eddy.llm.texts import LOWER, map_texts, prefix_sums, range_hash, raw, word_
 WINDOW = 13
 #: Least number of words beside the placeholders of a window; with fewer, only its own words count.
 LEAST_PLAIN = 6
+#: A question with fewer words is found only where it is a whole sentence or line.
+LEAST_INSIDE = 5
 #: Size in bits of the filter through which windows pass before the join; fixed, so that it can be sent to all tasks.
 FILTER_BITS = 23
 
@@ -66,8 +68,8 @@ def _word_hashes(parts: list[str]) -> np.ndarray:
 _UNIT_HASHES = _word_hashes(UNITS)
 
 
-def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and kind of each word, and the first word of each text.
+def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and kind of each word, whether it begins a sentence or line, and the first word of each text.
 
     A number is a word whose first letter or digit is a digit. A name is a word
     of two letters or more that begins with a capital and is not all in
@@ -84,6 +86,8 @@ def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens = np.ones(len(begin), bool)
     opens[1:] = closes[:-1]
     opens[first[first < len(begin)]] = True
+    lines = np.concatenate([[0], np.cumsum(data == 10)])
+    sentence = np.cumsum(opens)[spoken] + lines[begin[spoken]]
     begin, end, opens = begin[spoken], end[spoken], opens[spoken]
     first = np.concatenate([[0], np.cumsum(spoken)])[first]
     kept, places = lower_case(data)[sound], np.flatnonzero(sound)
@@ -98,27 +102,31 @@ def typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after[1:] = kind[:-1] == _NUMBER
     after[first[first < len(kind)]] = False
     kind[unit & after] = _UNIT
-    return own, kind, first
+    return own, kind, np.diff(sentence, prepend=-1) > 0, first
 
 
 def windows(texts: pa.Array, widths: list[int], whole: bool, bits: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Text, hash, width, hash of the own words, and slots of each window in each template.
+    """Text, place there, hash, width, hash of the own words, and slots of each window in each template.
 
     Slots are the words behind placeholders. With ``whole``, widths but the
-    last are only for texts of just so many words. Windows whose hash is not in
-    the filter ``bits`` are left out.
+    last are only for texts of just so many words; without it, those below
+    :data:`LEAST_INSIDE` are only for whole sentences or lines. Windows whose
+    hash is not in the filter ``bits`` are left out.
     """
-    own, kind, first = typed_words(texts)
+    own, kind, begins_sentence, first = typed_words(texts)
+    begins_sentence = np.append(begins_sentence, True)
     length = np.diff(first)
     of = np.repeat(np.arange(len(texts)), length)
     plain = prefix_sums(own)
-    out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), [])]
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), [])]
     begins = []
     for width in widths:
         n = max(0, len(own) - width + 1)
         inside = of[:n] == of[width - 1 :][:n]
         if whole and width != widths[-1]:
             inside &= length[of[:n]] == width
+        if not whole and width < LEAST_INSIDE:
+            inside &= begins_sentence[:n] & begins_sentence[width:][:n]
         begins.append(np.flatnonzero(inside))
     before = np.zeros(len(own) + 1, np.int64)
     for kinds in TEMPLATES:
@@ -135,32 +143,42 @@ def windows(texts: pa.Array, widths: list[int], whole: bool, bits: np.ndarray |
                 passed = (bits[place >> 3] >> (place & 7) & 1).astype(bool)
                 at, found = at[passed], found[passed]
             behind = [own[i : i + width][slot[i : i + width]].view(np.int64).tolist() for i in at.tolist()]
-            out.append((of[at], found, np.full(len(at), width), range_hash(plain, at, at + width), behind))
+            out.append((of[at], at - first[of[at]], found, np.full(len(at), width), range_hash(plain, at, at + width), behind))
         before = slots
-    text, found, width, words, behind = zip(*out, strict=True)
-    return *map(np.concatenate, (text, found, width, words)), [x for part in behind for x in part]
+    text, place, found, width, words, behind = zip(*out, strict=True)
+    return *map(np.concatenate, (text, place, found, width, words)), [x for part in behind for x in part]
 
 
 def _rows(widths: list[int], bits: np.ndarray | None = None):
-    """``(hash, width, words, slots)`` for each window of questions, or for those of documents that pass the filter."""
+    """``(place, hash, width, words, slots)`` for each window of questions, or for those of documents that pass the filter."""
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        of, found, width, words, slots = windows(texts, widths, bits is None, bits)
+        of, place, found, width, words, slots = windows(texts, widths, bits is None, bits)
         order = np.argsort(of, kind="stable")
-        columns = [pa.array(found.view(np.int64)), pa.array(width.astype(np.int32)), pa.array(words.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))]
-        rows = pa.StructArray.from_arrays([c.take(pa.array(order)) for c in columns], ["hash", "width", "words", "slots"])
+        columns = [pa.array(place), pa.array(found.view(np.int64)), pa.array(width.astype(np.int32)), pa.array(words.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))]
+        rows = pa.StructArray.from_arrays([c.take(pa.array(order)) for c in columns], ["place", "hash", "width", "words", "slots"])
         ends = np.searchsorted(of[order], np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), rows)]
 
     return work
 
 
-def consistent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the rows whose document fills the slots of the question one to one."""
+def consistent(windows: list[dict]) -> list[int]:
+    """The ``words`` of those windows of one occurrence of a question that count.
+
+    A window counts if it fills its slots one to one. If the windows together
+    fill equal slots differently, only those without slots count.
+    """
+    good = [w for w in windows if len(set(zip(w["asked"], w["filled"], strict=True))) == len(set(w["asked"])) == len(set(w["filled"]))]
+    pairs = {pair for w in good for pair in zip(w["asked"], w["filled"], strict=True)}
+    alike = len(pairs) == len({asked for asked, _ in pairs})
+    return [w["words"] for w in good if alike or not w["asked"]]
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        asked, filled = batch.column("asked").to_pylist(), batch.column("filled").to_pylist()
-        good = [len(set(zip(a, f, strict=True))) == len(set(a)) == len(set(f)) for a, f in zip(asked, filled, strict=True)]
-        yield batch.filter(pa.array(good, pa.bool_())).select(["doc_id", "text_hash", "item_id", "words"])
+        words = pa.array([consistent(w) for w in batch.column("windows").to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], words], ["doc_id", "text_hash", "item_id", "words"])
 
 
 def _filter_of(items: DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -185,31 +203,40 @@ def find_contaminated(
     """``(doc_id, text_hash, item_id, n_windows)`` for each document and benchmark item with a window in common.
 
     ``n_windows`` counts the item's different windows found. An item with fewer
-    than ``width`` words is one window, so a single word is found wherever it
-    stands. Null and empty texts have no windows. Repeated rows are reported once. Null ids are reported as
+    than ``width`` words is one window; with fewer than :data:`LEAST_INSIDE`, it
+    is found only where it is a whole sentence or line. Null and empty texts have no windows. Repeated rows are reported once. Null ids are reported as
     null. Other columns are not read. An empty table on either side gives an
     empty table.
     """
-    shape = "windows array<struct<hash:long,width:int,words:long,slots:array<long>>>"
+    shape = "windows array<struct<place:long,hash:long,width:int,words:long,slots:array<long>>>"
     asked = map_texts(benchmark, {"item_id": F.col(item_column)}, F.col("text"), shape, _rows(list(range(1, width + 1))))
-    asked = asked.select("item_id", F.explode("windows").alias("w")).select("item_id", "w.hash", "w.width", "w.words", F.col("w.slots").alias("asked")).distinct()
+    asked = asked.select("item_id", F.explode("windows").alias("w")).select("item_id", "w.*").withColumnRenamed("slots", "asked")
+    asked = asked.groupBy("item_id", "hash", "width", "words", "asked").agg(F.min("place").alias("item_place"))
     bits, widths = _filter_of(asked)
     keep = {"doc_id": F.col(id_column), "text_hash": F.xxhash64(F.col(text_column).cast("string"))}
     found = map_texts(docs, keep, F.col(text_column), shape, _rows(widths, bits))
-    found = found.select("doc_id", "text_hash", F.explode("windows").alias("w")).select("doc_id", "text_hash", "w.hash", F.col("w.slots").alias("filled"))
+    found = found.select("doc_id", "text_hash", F.explode("windows").alias("w")).select("doc_id", "text_hash", "w.place", "w.hash", F.col("w.slots").alias("filled"))
     item_type = benchmark.schema[item_column].dataType.simpleString()
     doc_type = docs.schema[id_column].dataType.simpleString()
     return (
         found.join(asked, "hash")
-        .select("doc_id", "text_hash", "item_id", "words", "asked", "filled")
-        .mapInArrow(consistent, f"doc_id {doc_type}, text_hash long, item_id {item_type}, words long")
+        # Windows of one occurrence lie equally far from their places in the question.
+        .groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.collect_set(F.struct("words", "asked", "filled")).alias("windows"))
+        .select("doc_id", "text_hash", "item_id", "windows")
+        .mapInArrow(_judged, f"doc_id {doc_type}, text_hash long, item_id {item_type}, words array<long>")
+        .withColumn("words", F.explode("words"))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.count_distinct("words").alias("n_windows"))
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that share no window with the benchmark."""
+    """The rows of ``docs`` that share no window with the benchmark, with all their columns.
+
+    Rows with a null or empty text stay, and so does every row if the benchmark
+    is empty. Repeated rows stay or go together.
+    """
     found = find_contaminated(docs, benchmark, width, id_column, text_column)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_column).cast("string")) == F.col("_hash"))

@@ -135,3 +135,24 @@ def test_names_that_begin_sentences_may_change(spark, documents):
     rows = [(1, changed), (2, "Today " + changed), (3, ASKED[3].lower().replace("3", "8")), (4, uneven), (5, ASKED[3])]
     found = {r.doc_id: r.n_windows for r in find_contaminated(documents(rows), benchmark).collect()}
     assert found == {1: found[5], 2: found[5], 3: found[5]} | {5: found[5]}
+
+
+def test_slots_are_compared_over_the_whole_question(spark, documents):
+    filler = "while the others wait at home and talk about the weather of the last summer and of this one"
+    question = f"On the first day Mia buys 40 eggs for the old baker, {filler}, and then she sells all of the 40 eggs to him again"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    even = question.replace("40", "66")
+    # No thirteen words in a row are left as they were.
+    other = filler.replace("weather", "rain").replace("home", "work").replace("summer", "winter")
+    uneven = question.replace(filler, other).replace("40", "66", 1).replace("all of the 40", "all of the 77")
+    twice = f"{even} {question.replace('40', '77')}"
+    changed = uneven.replace("77", "66")
+    rows = [(1, even), (2, uneven), (3, twice), (4, question), (5, changed)]
+    assert {r.doc_id for r in find_contaminated(documents(rows), benchmark).collect()} == {1, 3, 4, 5}
+
+
+def test_very_short_items_are_found_only_as_whole_sentences(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Photosynthesis"), (2, "Who am I?")], "item_id long, text string")
+    rows = ["about photosynthesis in plants", "first line\nPhotosynthesis\nlast line", "photosynthesis", "Yes. Who am I? No.", "he asked who am I to say", None, "- photosynthesis. -"]
+    found = {(r.doc_id, r.item_id) for r in find_contaminated(documents(enumerate(rows)), benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (3, 2), (6, 1)}
