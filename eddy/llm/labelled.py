@@ -12,10 +12,10 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(id_column.cast("string"), F.lit(""))), F.lit(folds)).cast("int")
 
 
-def labelled_sample(
+def draw_labelled(
     docs: DataFrame, labels: DataFrame, target: str, most: int, id_column: str = "doc_id", text_column: str = "text"
-) -> pa.Table:
-    """``text`` and ``label`` of at most ``most`` labelled rows, whole texts, the same on each run.
+) -> DataFrame:
+    """``(_id, label, text)`` of the rows of ``docs`` with one of at most ``most`` labelled ids, the same on each run.
 
     The ids are drawn first, in the order of a hash, and only their texts are
     fetched. Rows with a null id or label are left out.
@@ -29,11 +29,11 @@ def labelled_sample(
         .limit(most)
     )
     # The drawn ids are at most ``most`` rows of two numbers.
-    return (
-        docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
-        .join(F.broadcast(drawn), "_id")
-        .orderBy(F.xxhash64("_id"), "_id", "text")
-        .select("text", "label")
-        .limit(most)
-        .toArrow()
-    )
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text"))
+    return texts.join(F.broadcast(drawn), "_id").select("_id", "label", "text")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, most: int) -> pa.Table:
+    """``text`` and ``label`` of at most ``most`` rows that :func:`draw_labelled` draws, whole texts."""
+    drawn = draw_labelled(docs, labels, target, most)
+    return drawn.orderBy(F.xxhash64("_id"), "_id", "text").select("text", "label").limit(most).toArrow()

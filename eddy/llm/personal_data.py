@@ -19,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.labelled import labelled_sample
+from eddy.llm.labelled import draw_labelled, labelled_sample
 from eddy.llm.secret_scan import SPANS, span_lists
 from eddy.llm.texts import map_texts, raw
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts from which the weights are learned at most.
 TRAIN_ROWS = 1_200
+#: Texts among which those to learn from are chosen.
+DRAWN_ROWS = 12_000
 #: Atoms in a segment at most.
 MOST_ATOMS = 16
 #: How much likelier than no span an added one must be, as a logarithm.
@@ -43,6 +45,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ATOM = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
 _CUES = {"phone": 0, "tel": 0, "call": 0, "mobile": 0, "fax": 0, "mail": 1, "email": 1, "contact": 1, "card": 2, "visa": 2, "iban": 2, "ip": 3, "host": 3, "server": 3}
 
+#: What a text with a kind of personal data holds at least.
+_TRACES = {"email": "@[A-Za-z0-9-]+[.]", "ip": "[0-9][.][0-9]+[.][0-9]+[.][0-9]", "card": "[0-9]([ -]?[0-9]){15}", "phone": "[+][0-9]"}
+
 Span = tuple[str, int, int]
 
 
@@ -256,9 +261,18 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
 
 
 def train_personal_data(docs: DataFrame, most: int = TRAIN_ROWS) -> np.ndarray:
-    """Weights learned from at most ``most`` texts of ``docs(doc_id, text)``."""
-    sample = labelled_sample(docs, docs.select("doc_id", F.lit(1).alias("drawn")), "drawn", most)
-    return fit_spans(sample["text"].to_pylist())
+    """Weights learned from at most ``most`` texts of ``docs(doc_id, text)``.
+
+    Each kind has an equal part in them as far as :data:`DRAWN_ROWS` texts
+    hold it, and so have texts without any, so that rare kinds are learned too.
+    """
+    drawn = draw_labelled(docs, docs.select("doc_id", F.lit(1).alias("drawn")), "drawn", DRAWN_ROWS)
+    held = F.array_compact(F.array(*[F.when(F.col("text").rlike(trace), kind) for kind, trace in _TRACES.items()]))
+    kinds = drawn.select("_id", F.explode_outer(held).alias("kind"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("_id"), "_id"))
+    first = kinds.select("_id", place.alias("place")).groupBy("_id").agg(F.min("place").alias("place"))
+    chosen = first.orderBy("place", F.xxhash64("_id"), "_id").limit(most).select(F.col("_id").alias("doc_id"), F.lit(1).alias("drawn"))
+    return fit_spans(labelled_sample(docs, chosen, "drawn", most)["text"].to_pylist())
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

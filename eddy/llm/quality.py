@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.labelled import labelled_sample
+from eddy.llm.labelled import draw_labelled
 from eddy.llm.texts import IS_SPACE, LOWER, map_texts, pieces, prefix_sums, range_hash, raw, scramble, sorted_distinct, word_spans
 
 #: Number of n-gram buckets, as a power of two.
@@ -61,6 +62,13 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << BUCKET_BITS) - 1), keys >> BUCKET_BITS
 
 
+def ngram_lists(texts: pa.Array) -> pa.Array:
+    """The buckets of :func:`ngrams` as a list for each text."""
+    bucket, of = ngrams(texts)
+    ends = np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32)))
+
+
 def log_count_ratios(bucket: np.ndarray, positive: np.ndarray, smooth: float = 1.0) -> np.ndarray:
     """How much likelier each n-gram is in texts of label 1, as a logarithm; 0 for n-grams not seen."""
     counts = [np.bincount(bucket[side], minlength=1 << BUCKET_BITS) + smooth for side in (positive, ~positive)]
@@ -118,23 +126,17 @@ class QualityModel:
 
 
 def fit_quality(sample: pa.Table, cost: float = 1.0, epochs: int = 20) -> QualityModel:
-    """A model from the columns ``text`` and ``label`` (0 or 1).
+    """A model from the columns ``ngrams`` (lists of buckets) and ``label`` (0 or 1).
 
     With no rows, or rows of one label only, every text gets the same score:
     the smoothed share of label 1.
     """
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    if isinstance(texts, pa.ChunkedArray):
-        texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+    labels = sample["label"].to_numpy()
     width, positive = 1 << BUCKET_BITS, labels == 1
     if positive.all() or not positive.any():
         share = (positive.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(width, np.float32), 1.0, float(np.log(share / (1 - share))))
-    parts = []
-    for begin, end in pieces(texts):
-        bucket, of = ngrams(texts.slice(begin, end - begin))
-        parts.append((bucket.astype(np.int32), np.bincount(of, minlength=end - begin)))
-    bucket, count = np.concatenate([b for b, _ in parts]), np.concatenate([n for _, n in parts])
+    bucket, count = pc.list_flatten(sample["ngrams"]).to_numpy(), pc.list_value_length(sample["ngrams"]).to_numpy()
     ratios = log_count_ratios(bucket, np.repeat(positive, count))
     values = ratios[bucket] / np.sqrt(np.repeat(np.maximum(count, 1), count))
     ends = np.cumsum(count)
@@ -149,8 +151,14 @@ def fit_quality(sample: pa.Table, cost: float = 1.0, epochs: int = 20) -> Qualit
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, target: str = "quality", most: int = TRAIN_ROWS) -> QualityModel:
-    """A model fitted on at most ``most`` rows of ``labels``."""
-    return fit_quality(labelled_sample(docs, labels, target, most))
+    """A model fitted on at most ``most`` rows of ``labels``.
+
+    Tasks turn the drawn texts into n-grams; only those reach the driver.
+    """
+    drawn = draw_labelled(docs, labels, target, most)
+    keep = {"_id": F.col("_id"), "label": F.col("label")}
+    made = map_texts(drawn, keep, F.col("text"), "ngrams array<int>", lambda texts: [ngram_lists(texts)])
+    return fit_quality(made.orderBy(F.xxhash64("_id"), "_id", "ngrams").select("label", "ngrams").limit(most).toArrow())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,7 +173,11 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
 
 def drop_poor(docs: DataFrame, model: QualityModel, least: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns.
+
+    Null and empty texts have the score of a text without n-grams; repeated
+    rows stay or go together; an empty table gives an empty table.
+    """
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

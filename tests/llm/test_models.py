@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 from eddy.llm.decontamination import drop_contaminated, find_contaminated
-from eddy.llm.personal_data import all_spans, find_personal_data, fit_spans, luhn, strict_spans
-from eddy.llm.quality import drop_poor, fit_quality, score_quality
+from eddy.llm.personal_data import all_spans, find_personal_data, fit_spans, luhn, strict_spans, train_personal_data
+from eddy.llm.quality import drop_poor, fit_quality, ngram_lists, score_quality, train_quality
 from eddy.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD = [None, "", "  ", "word", "x" * 200_000]
@@ -29,7 +29,9 @@ def texts(rng, n, spoil):
 def test_quality_of_held_out_texts(documents):
     rng = random.Random(1)
     shout = lambda words: [w.upper() + "!!" for w in words]
-    model, held = fit_quality(texts(rng, 240, shout)), texts(rng, 120, shout)
+    rows, held = texts(rng, 240, shout).to_pylist(), texts(rng, 120, shout)
+    labels = documents([]).sparkSession.createDataFrame([(i, r["label"]) for i, r in enumerate(rows)], "doc_id long, quality int")
+    model = train_quality(documents((i, r["text"]) for i, r in enumerate(rows)), labels)
     right = (model.scores(held["text"].chunk(0)) >= 0.5) == (held["label"].to_numpy() == 1)
     assert right.mean() > 0.97
     table = documents([*enumerate(ODD), (None, "word")])
@@ -49,7 +51,8 @@ def test_toxicity_of_held_out_texts(documents):
 
 def test_models_without_labels_give_one_score():
     empty = pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())})
-    for model in (fit_quality(empty), fit_toxicity(empty)):
+    listed = empty.append_column("ngrams", ngram_lists(empty["text"].combine_chunks()))
+    for model in (fit_quality(listed), fit_toxicity(empty)):
         assert np.allclose(model.scores(pa.array(["a", None])), 0.5)
 
 
@@ -78,6 +81,13 @@ def test_model_adds_spans_and_keeps_strict_ones(documents):
         assert len(r.strict) == (4 if r.doc_id in (None, 5) else 0)
 
 
+def test_rare_kinds_are_learned(documents):
+    rows = [(i, f"mail name{i}@mail.example.com today") for i in range(400)] + [(1000 + i, f"call +1 (555) 010-{i:04d} now") for i in range(8)]
+    weights = train_personal_data(documents(rows), most=40)
+    assert ("phone", 5, 22) in all_spans("call +1 (222) 555-1234 30.1.77.12345", weights)[1]
+    assert np.isfinite(train_personal_data(documents([(1, None), (None, "x")]))).all()
+
+
 def test_long_contact_lists_take_linear_time():
     weights = fit_spans([PERSONAL] * 20)
     text = " ".join(f"name{i}@mail.example.com 555 {i:07d}" for i in range(30_000))
