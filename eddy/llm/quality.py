@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +68,13 @@ def ngram_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32)))
 
 
-def log_count_ratios(bucket: np.ndarray, positive: np.ndarray, smooth: float = 1.0) -> np.ndarray:
-    """How much likelier each n-gram is in texts of label 1, as a logarithm; 0 for n-grams not seen."""
-    counts = [np.bincount(bucket[side], minlength=1 << BUCKET_BITS) + smooth for side in (positive, ~positive)]
-    return np.log((counts[0] / counts[0].sum()) / (counts[1] / counts[1].sum())) * ((counts[0] + counts[1]) > 2 * smooth)
+def log_count_ratios(rows: list[np.ndarray], positive: np.ndarray, smooth: float = 1.0) -> np.ndarray:
+    """How much likelier each n-gram is in texts of label 1, as a logarithm; 0 for n-grams not seen. A row has none twice."""
+    counts = np.full((2, 1 << BUCKET_BITS), smooth)
+    for own, good in zip(rows, positive, strict=True):
+        counts[int(good), own] += 1
+    bad, good = counts
+    return np.log((good / good.sum()) / (bad / bad.sum())) * (good + bad > 2 * smooth)
 
 
 def hinge_fit(rows: list[tuple[np.ndarray, np.ndarray]], sign: np.ndarray, width: int, cost: float, epochs: int) -> np.ndarray:
@@ -136,11 +138,10 @@ def fit_quality(sample: pa.Table, cost: float = 1.0, epochs: int = 20) -> Qualit
     if positive.all() or not positive.any():
         share = (positive.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(width, np.float32), 1.0, float(np.log(share / (1 - share))))
-    bucket, count = pc.list_flatten(sample["ngrams"]).to_numpy(), pc.list_value_length(sample["ngrams"]).to_numpy()
-    ratios = log_count_ratios(bucket, np.repeat(positive, count))
-    values = ratios[bucket] / np.sqrt(np.repeat(np.maximum(count, 1), count))
-    ends = np.cumsum(count)
-    rows = [(bucket[e - n : e], values[e - n : e]) for e, n in zip(ends, count, strict=True)]
+    # Text by text, since arrays over all n-grams would take much of the driver's memory.
+    buckets = [own.values.to_numpy() for own in sample["ngrams"]]
+    ratios = log_count_ratios(buckets, positive)
+    rows = [(own, (ratios[own] / np.sqrt(max(len(own), 1))).astype(np.float32)) for own in buckets]
     weights = hinge_fit(rows, np.where(positive, 1.0, -1.0), width, cost, epochs)
     # Margins of rows that the fit did not use tell the curve; the final weights come from all rows.
     apart = np.arange(len(rows)) % 4 == 0
