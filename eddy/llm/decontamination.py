@@ -238,6 +238,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     is empty. Repeated rows stay or go together.
     """
     found = find_contaminated(docs, benchmark, width, id_column, text_column)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_column).cast("string")) == F.col("_hash"))
-    return docs.join(found, same, "left_anti")
+    found = found.select("doc_id", "text_hash").distinct().alias("found")
+    text_hash = F.xxhash64(F.col(f"docs.{text_column}").cast("string"))
+    same = F.col(f"docs.{id_column}").eqNullSafe(F.col("found.doc_id")) & (text_hash == F.col("found.text_hash"))
+    return docs.alias("docs").join(found, same, "left_anti")

@@ -112,6 +112,19 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     return taken
 
 
+def nearest_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """As :func:`fit_counts`, but the sum may also lie above ``budget`` where that is nearer.
+
+    What is left out of a sum from above is a sum from below for the rest of all words.
+    """
+    below = fit_counts(lengths, counts, budget)
+    missing = budget - int(lengths @ below)
+    if missing <= 0:
+        return below
+    above = counts - fit_counts(lengths, counts, int(lengths @ counts) - budget)
+    return above if int(lengths @ above) - budget < missing else below
+
+
 def _plan(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per source: its lengths with the number of documents to take once more than ``passes`` times."""
     for rows in groups:
@@ -123,7 +136,7 @@ def _plan(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             budget = round(float(own["target"].iloc[0]))
             total = int(lengths @ counts)
             passes, rest = divmod(budget, total) if total else (0, 0)
-            more = fit_counts(lengths, counts, rest) if total else counts * 0
+            more = nearest_counts(lengths, counts, rest) if total else counts * 0
             yield pd.DataFrame({"_key": key, "_length": lengths, "_passes": passes, "_more": more})
 
 

@@ -57,20 +57,19 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", conte
     shard; an empty table gives an empty table.
     """
     salt = F.xxhash64(F.col(id_column), content if content is not None else F.lit(0), F.lit("slot"))
-    placed = {"shard": shard_of(F.col(id_column), shards), "_order": salt}
+    added = {"shard": shard_of(F.col(id_column), shards)}
     if grown:
-        placed["grown_shard"] = shard_of(F.col(id_column), shards + 1)
-    rows = docs.drop("shard", "slot").withColumns(placed)
-    rows = rows.withColumn("_part", F.pmod(F.col("_order"), F.lit(PARTS)).cast("int"))
-    sizes = rows.groupBy("shard", "_part").count()
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        F.col("shard").alias("_shard"), F.col("_part").alias("_of"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order", id_column))
+        added["grown_shard"] = shard_of(F.col(id_column), shards + 1)
+    # A row is one column meanwhile, so that no name can clash.
+    row = F.struct(*[c for c in docs.columns if c not in {*added, "slot"}])
+    rows = docs.select(row.alias("row"), F.col(id_column).alias("id"), salt.alias("order"), *[c.alias(name) for name, c in added.items()])
+    rows = rows.withColumn("part", F.pmod("order", F.lit(PARTS)).cast("int"))
+    sizes = rows.groupBy("shard", "part").count()
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("order", "id"))
     return (
-        rows.withColumn("_place", place)
-        .join(F.broadcast(starts), (F.col("shard") == F.col("_shard")) & (F.col("_part") == F.col("_of")))
-        .withColumn("slot", F.col("_start") + F.col("_place") - 1)
-        .drop("_order", "_part", "_place", "_shard", "_of", "_start")
+        rows.withColumn("place", place)
+        .join(F.broadcast(starts), ["shard", "part"])
+        .select("row.*", *added, (F.col("start") + F.col("place") - 1).alias("slot"))
     )

@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 
-from eddy.llm.mixing import fit_counts, mix_sources, take_mix
+from eddy.llm.mixing import fit_counts, mix_sources, nearest_counts, take_mix
 from eddy.llm.secret_scan import BASE_RULES, RULES, find_secrets, trigram_query
 from eddy.llm.sharding import assign_shards, jump_hash
 
@@ -94,6 +94,18 @@ def test_fit_counts_is_as_near_as_any_choice():
         assert int(lengths @ fit_counts(lengths, counts, budget)) == max(s for s in sums if s <= budget)
 
 
+def test_nearest_counts_are_as_near_as_any_choice_from_either_side():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        lengths = rng.choice(np.arange(1, 40), rng.integers(1, 4), replace=False)
+        counts = rng.integers(1, 4, len(lengths))
+        budget = int(rng.integers(0, lengths @ counts + 1))
+        taken = nearest_counts(lengths, counts, budget)
+        assert (0 <= taken).all() and (taken <= counts).all()
+        sums = [lengths @ np.array(c) for c in product(*[range(n + 1) for n in counts])]
+        assert abs(lengths @ taken - budget) == min(abs(s - budget) for s in sums)
+
+
 def test_few_documents_that_hold_much_of_a_source():
     lengths, counts = np.array([10, 900_000]), np.array([100_000, 2])
     assert fit_counts(lengths, counts, 1_300_000).tolist() == [40_000, 1]
