@@ -4,7 +4,7 @@ A document is the set of its word shingles. Documents with equal sets are one
 from the start. Each set has a signature of minwise tokens. In a tree, a node
 picks some tokens at random and sends its documents on by their values, so
 that documents whose similarity reaches the threshold tend to stay together
-and others part. Small nodes are compared exhaustively; as a pair can part by
+and others part. The leaves are compared exhaustively; as a pair can part by
 chance, independent trees are grown until the wanted share of pairs has met.
 Where a document goes depends on its own tokens only, so it finds its leaves in
 all trees at once, and documents come together once.
@@ -31,13 +31,15 @@ from eddy.llm.texts import distinct, map_texts, scramble, shingles, words
 
 #: Minwise tokens in a signature.
 TOKENS = 128
-#: Documents that a leaf compares exhaustively; larger leaves are compared in blocks.
+#: Documents of a leaf that are compared at once; larger leaves are compared in blocks, then between blocks.
 NODE_ROWS = 128
+#: Documents on either side when blocks of a large leaf are compared with each other.
+SIDE_ROWS = 2048
 #: Branchings from the root of a tree to its leaves.
 DEPTH = 3
 #: Documents whose full sets a task compares with each other.
 BLOCK_ROWS = 1024
-#: Members of its largest group that stand for a block in the others.
+#: Members of a block that the other blocks meet first, to tie most of what belongs together early.
 STAND_INS = 32
 
 _DRAWS = np.random.default_rng(20).integers(1, 1 << 32, (2, TOKENS), dtype=np.uint32) | np.array([[0], [1]], np.uint32)
@@ -136,22 +138,91 @@ def _compare(similar: int):
     return run
 
 
-def similar_by_signature(nodes: DataFrame, threshold: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all nodes ``(key, paths, signs)`` which meet in a leaf and have similar signatures."""
+def similar_pairs(left: np.ndarray, right: np.ndarray, similar: int) -> np.ndarray:
+    """Which signatures of ``left`` and ``right``, four bits of each token, agree in ``similar`` or more tokens."""
+
+    def planes(signs: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(signs, axis=1).reshape(-1, TOKENS, 4)
+        words = np.ascontiguousarray(np.packbits(bits.transpose(0, 2, 1), axis=2)).view(np.uint64)
+        return np.ascontiguousarray(words.transpose(1, 2, 0))
+
+    left, right = planes(left), planes(right)
+    out = np.empty((left.shape[2], right.shape[2]), bool)
+    for begin in range(0, len(out), 32):
+        now = left[:, :, begin : begin + 32, None]
+        differ = np.zeros((now.shape[2], out.shape[1]), np.uint8)
+        for word in range(left.shape[1]):
+            bits = now[0, word] ^ right[0, word]
+            for plane in range(1, 4):
+                bits |= now[plane, word] ^ right[plane, word]
+            differ += np.bitwise_count(bits)
+        out[begin : begin + 32] = differ <= TOKENS - similar
+    return out
+
+
+def _compare_sides(similar: int):
+    """Ties together the similar documents of two blocks of a leaf, or of one block with itself."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys, block = rows["key"].to_numpy(), rows["block"].to_numpy()
+        signs = np.frombuffer(b"".join(rows["signs"].to_pylist()), np.uint8).reshape(-1, TOKENS // 2)
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        near = similar_pairs(signs[left], signs[right], similar)
+        if block.min() == block.max():
+            np.fill_diagonal(near, False)
+        some, other = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        linked = np.zeros((len(some) + len(other),) * 2, bool)
+        linked[: len(some), len(some) :] = near[np.ix_(some, other)]
+        keys = keys[np.concatenate([left[some], right[other]])]
+        return pa.table({"a": keys, "b": keys[first_members(linked | linked.T)]})
+
+    return run
+
+
+def _similar_between_blocks(leaves: DataFrame, tied: DataFrame, nodes: DataFrame, similar: int, scratch: Scratch) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar nodes of the large ``leaves(path, key)`` which ``tied(node, root)`` leaves apart.
+
+    In each leaf, the largest cluster need not be compared with itself. All
+    other documents are compared with each other and with that cluster.
+    """
+    leaves = leaves.join(tied.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    leaves = scratch.save(leaves)
+    clusters = leaves.groupBy("path", "root").count().groupBy("path")
+    clusters = clusters.agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("all"))
+    blocks = clusters.filter("most < all").select(
+        "path",
+        "largest",
+        F.ceil((F.col("all") - F.col("most")) / SIDE_ROWS).alias("others"),
+        F.ceil(F.col("most") / SIDE_ROWS).alias("inside"),
+    )
+    draw, other = F.xxhash64("key", "path"), F.col("root") != F.col("largest")
+    placed = leaves.join(blocks, "path").select(
+        "path",
+        "key",
+        F.when(other, F.pmod(draw, "others")).otherwise(F.col("others") + F.pmod(draw, "inside")).alias("block"),
+        F.when(other, F.col("others") + F.col("inside")).otherwise(F.col("others")).alias("meets"),
+    )
+    placed = placed.join(nodes.select("key", "signs"), "key").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    sides = placed.select("path", F.least("block", "to").alias("low"), F.greatest("block", "to").alias("high"), "block", "key", "signs")
+    return sides.groupBy("path", "low", "high").applyInArrow(_compare_sides(similar), "a long, b long").distinct()
+
+
+def similar_by_signature(nodes: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
+    """``(node, root)`` of the clusters that hold together all nodes ``(key, paths, signs)`` which meet in a leaf and have similar signatures."""
     agree = (threshold / 100 * 15 + 1) / 16
     similar = math.floor(agree * TOKENS - 3.5 * math.sqrt(agree * (1 - agree) * TOKENS))
     entries = nodes.select("key", F.explode("paths").alias("path"))
-    members = entries.join(entries.groupBy("path").count().filter("count > 1"), "path")
-    # A large leaf is compared in blocks, each with the same few of its documents.
+    entries = scratch.save(entries.join(entries.groupBy("path").count().filter("count > 1"), "path"))
+    # A large leaf is first compared in blocks, each with the same few of its documents.
     draw = F.pmod(F.xxhash64("key", "path"), F.lit(1 << 30))
     blocks = F.ceil(F.col("count") / NODE_ROWS).cast("int")
     everywhere = (blocks > 1) & (draw < F.lit(STAND_INS * (1 << 30)) / F.col("count"))
-    members = members.select(
+    members = entries.select(
         "path",
         "key",
         F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks).cast("int")))).alias("block"),
     )
-    return (
+    near = (
         members.join(nodes.select("key", "signs"), "key")
         .groupBy("path", "block")
         .agg(F.collect_list(F.struct("key", "signs")).alias("members"))
@@ -160,6 +231,16 @@ def similar_by_signature(nodes: DataFrame, threshold: int) -> DataFrame:
         .mapInArrow(_compare(similar), "a long, b long")
         .distinct()
     )
+    tied = connected_components(near, scratch)
+    large = entries.filter(F.col("count") > NODE_ROWS).select("path", "key")
+    if large.isEmpty():
+        return tied
+    # Then whatever is still apart in it is compared between the blocks.
+    tied = scratch.save(tied)
+    late = scratch.save(_similar_between_blocks(large, tied, nodes, similar, scratch))
+    if late.isEmpty():
+        return tied
+    return connected_components(tied.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late), scratch)
 
 
 def exact_links(sets: list[np.ndarray], threshold: int) -> np.ndarray:
@@ -283,8 +364,7 @@ def near_duplicates(
     nodes = usable.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("paths").alias("paths"), F.first("signs").alias("signs"))
     nodes = scratch.save(nodes)
 
-    near = similar_by_signature(nodes, threshold)
-    clusters = connected_components(near, scratch).select(F.col("node").alias("key"), "root")
+    clusters = similar_by_signature(nodes, threshold, scratch).select(F.col("node").alias("key"), "root")
     tied = confirmed_groups(docs, scratch.save(clusters.join(nodes.select("key", "id"), "key")), width, threshold, scratch)
     tied = tied.select(F.col("node").alias("key"), "root")
 

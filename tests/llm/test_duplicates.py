@@ -13,6 +13,7 @@ from eddy.llm import near_dedup, repeats, vector_dedup
 from eddy.llm.filters import FILTER_BITS
 from eddy.llm.near_dedup import drop_near_duplicates, near_duplicates
 from eddy.llm.repeats import remove_repeats
+from eddy.llm.scratch import Scratch
 from eddy.llm.texts import prepare
 from eddy.llm.vector_dedup import near_duplicate_vectors
 
@@ -73,6 +74,29 @@ def test_large_groups_joined_by_one_link_are_one(documents, monkeypatch):
     assert found == {i: i - i % 100 for i, _ in rows}
 
 
+def test_similar_signatures_are_those_that_agree_in_enough_tokens():
+    rng = np.random.default_rng(3)
+    tokens = rng.integers(0, 16, (70, near_dedup.TOKENS), dtype=np.uint8)
+    tokens[40:] = np.where(rng.random((30, near_dedup.TOKENS)) < 0.7, tokens[:30], tokens[40:])
+    want = (tokens[:40, None] == tokens[None, 30:]).sum(axis=2) >= 90
+    signs = tokens[:, ::2] << 4 | tokens[:, 1::2]
+    assert 0 < want.sum() < 30
+    assert (near_dedup.similar_pairs(signs[:40], signs[30:], 90) == want).all()
+
+
+def test_all_pairs_of_a_large_leaf_are_compared(spark, monkeypatch):
+    prepare(spark)
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 2)
+    monkeypatch.setattr(near_dedup, "SIDE_ROWS", 7, raising=False)
+    monkeypatch.setattr(near_dedup, "STAND_INS", 0)
+    # Made-up signatures: 40 pairs, 20 single ones and a group of 30.
+    signs = np.random.default_rng(4).integers(0, 256, (61, near_dedup.TOKENS // 2), dtype=np.uint8)
+    of = [*range(40), *range(40), *range(40, 60), *[60] * 30]
+    nodes = spark.createDataFrame([(i, [7], signs[k].tobytes()) for i, k in enumerate(of)], "key long, paths array<long>, signs binary")
+    found = {r.node: r.root for r in near_dedup.similar_by_signature(nodes, 80, Scratch(spark, "test")).collect()}
+    assert found == {i: of.index(k) for i, k in enumerate(of) if of.count(k) > 1}
+
+
 @pytest.fixture(params=["filter", "open filter"])
 def filters(request, spark, monkeypatch):
     """Runs a test once more with filters that let everything through, as they do on very large tables."""
