@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eddy.llm import near_dedup, repeats, vector_dedup
@@ -115,6 +116,27 @@ def test_one_document_of_each_group_stays(documents, filters):
     assert drop_near_duplicates(documents([])).count() == 0
 
 
+def test_one_of_each_pair_stays_where_all_texts_share_a_leaf(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 2)
+    monkeypatch.setattr(near_dedup, "STAND_INS", 0)
+    described = near_dedup._described
+
+    def in_one_leaf(*settings):
+        run = described(*settings)
+
+        def described_texts(texts):
+            size, key, paths, signs = run(texts)
+            return [size, key, pa.array([[7] if n else [] for n in size.to_pylist()], paths.type), signs]
+
+        return described_texts
+
+    monkeypatch.setattr(near_dedup, "_described", in_one_leaf)
+    # Made-up texts: 30 different ones, each with a copy that lacks the last word.
+    texts = [[f"t{k}w{i}" for i in range(60)] for k in range(30)]
+    rows = [(2 * k + cut, " ".join(text[: 60 - cut])) for k, text in enumerate(texts) for cut in (0, 1)]
+    assert sorted(r.doc_id for r in drop_near_duplicates(documents(rows)).collect()) == list(range(0, 60, 2))
+
+
 @pytest.mark.parametrize("most", [2_000, 1])
 def test_repeats_match_brute_force(documents, monkeypatch, filters, most):
     monkeypatch.setattr(repeats, "MOST_CONTEXTS", most)
