@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from eddy.llm.scratch import Scratch
 
 
+def _state(pairs: DataFrame) -> tuple:
+    """Number and checksum of the pairs."""
+    return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, root)`` for each node of ``links(a, b)``; the root is the smallest node reachable.
 
@@ -19,19 +24,21 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links. Links with a null end are ignored; a node linked to itself only is
     its own root.
     """
-    links = scratch.save(links.select("a", "b").dropna().distinct())
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    pairs = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    links = links.select("a", "b").dropna().select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = scratch.save(links.distinct())
+    nodes = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "node")
+    pairs = links.filter("a != b")
+    before = _state(pairs)
+    while before[0]:
+        # Merge joins, as broadcasts of many rounds would pile up in the driver's memory.
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        far = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        far = both.join(least.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = far.groupBy("a").agg(F.min("b").alias("m"))
-        near = far.join(least, "a")
+        near = far.join(least.hint("merge"), "a")
         pairs = near.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct()
         pairs = scratch.save(pairs)
-        now = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        now = _state(pairs)
         if now == before:
             break
         before = now

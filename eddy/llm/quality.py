@@ -138,7 +138,7 @@ def fit_quality(sample: pa.Table, cost: float = 1.0, epochs: int = 20) -> Qualit
     if positive.all() or not positive.any():
         share = (positive.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(width, np.float32), 1.0, float(np.log(share / (1 - share))))
-    # Text by text, since arrays over all n-grams would take much of the driver's memory.
+    # Text by text, since arrays over all n-grams would take much memory.
     buckets = [own.values.to_numpy() for own in sample["ngrams"]]
     ratios = log_count_ratios(buckets, positive)
     rows = [(own, (ratios[own] / np.sqrt(max(len(own), 1))).astype(np.float32)) for own in buckets]
@@ -154,12 +154,23 @@ def fit_quality(sample: pa.Table, cost: float = 1.0, epochs: int = 20) -> Qualit
 def train_quality(docs: DataFrame, labels: DataFrame, target: str = "quality", most: int = TRAIN_ROWS) -> QualityModel:
     """A model fitted on at most ``most`` rows of ``labels``.
 
-    Tasks turn the drawn texts into n-grams; only those reach the driver.
+    Tasks turn the drawn texts into n-grams, and one task fits the model on
+    them; only the model reaches the driver.
     """
     drawn = draw_labelled(docs, labels, target, most)
     keep = {"_id": F.col("_id"), "label": F.col("label")}
     made = map_texts(drawn, keep, F.col("text"), "ngrams array<int>", lambda texts: [ngram_lists(texts)])
-    return fit_quality(made.orderBy(F.xxhash64("_id"), "_id", "ngrams").select("label", "ngrams").limit(most).toArrow())
+    sample = made.orderBy(F.xxhash64("_id"), "_id", "ngrams").select("label", "ngrams").limit(most)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            model = fit_quality(pa.Table.from_batches(rows))
+            yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "slope": [model.slope], "offset": [model.offset]})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return fit_quality(pa.table({"label": pa.array([], pa.int32()), "ngrams": pa.array([], pa.list_(pa.int32()))}))
+    return QualityModel(np.frombuffer(fitted["weights"], np.float32), fitted["slope"], fitted["offset"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from eddy.llm import near_dedup, repeats, vector_dedup
+from eddy.llm.components import connected_components
 from eddy.llm.filters import FILTER_BITS
 from eddy.llm.near_dedup import drop_near_duplicates, near_duplicates
 from eddy.llm.repeats import remove_repeats
@@ -43,6 +44,23 @@ def copies(rng, words=60):
     return [*out, None, "", " \n ", "a", "A", "a b", "x " * 70_000]
 
 
+def test_components_of_links_in_any_order(spark):
+    rng = random.Random(4)
+    links = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(3, 3), (None, 1), (2, None)]
+    linked = {frozenset(link) for link in links}
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "components")).collect()
+    root = components(60, lambda i, j: {i, j} in linked)
+    assert sorted(map(tuple, found)) == [(n, root[n]) for n in sorted({n for a, b in links if None not in (a, b) for n in (a, b)})]
+
+
+@pytest.mark.parametrize(("links", "tables"), [([(1, 1), (2, 2)], 1), ([(1, 5), (6, 1), (2, 9)], 2)])
+def test_links_that_are_stars_already_take_one_round_at_most(spark, links, tables):
+    scratch = Scratch(spark, "components")
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), scratch)
+    assert {tuple(r) for r in found.collect()} == {(n, min(link)) for link in links for n in link}
+    assert scratch.number == tables
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_near_duplicates_match_brute_force(documents, monkeypatch, small):
     if small:  # blocks and branches that only large groups reach

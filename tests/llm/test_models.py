@@ -39,6 +39,17 @@ def test_quality_of_held_out_texts(documents):
     assert drop_poor(table, model, 0.0).count() == 6 and drop_poor(table, model, 1.1).columns == table.columns
 
 
+def test_only_the_quality_model_reaches_the_driver(documents, monkeypatch):
+    rows = texts(random.Random(3), 60, lambda words: [w.upper() for w in words]).to_pylist()
+    docs = documents((i, r["text"]) for i, r in enumerate(rows))
+    labels = docs.sparkSession.createDataFrame([(i, r["label"]) for i, r in enumerate(rows)], "doc_id long, quality int")
+    listed = pa.table({"ngrams": ngram_lists(pa.array([r["text"] for r in rows])), "label": [r["label"] for r in rows]})
+    monkeypatch.delattr(type(docs), "toArrow")
+    model = train_quality(docs, labels)
+    assert ((model.weights != 0) == (fit_quality(listed).weights != 0)).mean() > 0.99
+    assert np.allclose(train_quality(docs, labels.limit(0)).scores(pa.array(["a", None])), 0.5)
+
+
 def test_toxicity_of_held_out_texts(documents):
     rng = random.Random(2)
     insult = lambda words: words[:9] + ["zorgulated", "flimberk"] + words[9:]
