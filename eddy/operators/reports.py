key_skew_report: count keys and total in one pass

Symptom: Finding hot sensors with key_skew_report moved over three times the size of the readings through shuffles.
Evidence: The counts per sensor and the total were two aggregations over the deduplicated readings, so these were read and aggregated twice.
Fix: One rollup gives both; of the counts, only as many as can reach the share are set beside the total.
Effect: at 1 GB of input CPU 302 -> 225 s, shuffle 0.68 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 1100 -> 816 s, shuffle 4.93 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 279 -> 256 s, shuffle 0.65 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import floor_time, plus
@@ -67,12 +67,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
 
 
 def share_report(df: DataFrame, key: str, min_share: float, extra: Sequence[Column] = ()) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows: ``key, rows, share, *extra``."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), *extra)
-    total = per_key.agg(F.sum("rows")).scalar()
-    return (per_key.withColumn("share", F.col("rows") / total)
-            .where(F.col("share") >= F.lit(min_share))
-            .select(key, "rows", "share", *[c for c in per_key.columns if c not in (key, "rows")]))
+    """Keys holding at least ``min_share`` (above 0) of all rows: ``key, rows, share, *extra``.
+
+    One rollup counts each key and all rows together, so ``df`` is computed
+    once. No more than ``1 / min_share`` keys can qualify: only that many of
+    the largest are gathered beside the total.
+    """
+    counts = df.rollup(key).agg(F.grouping(key).alias("_all"), F.count(F.lit(1)).alias("rows"), *extra)
+    largest = counts.orderBy(F.desc("_all"), F.desc("rows")).limit(int(1 / min_share) + 2)
+    total = F.max(F.when(F.col("_all") == 1, F.col("rows"))).over(Window.partitionBy())
+    return (largest.withColumn("share", F.col("rows") / total)
+            .where((F.col("_all") == 0) & (F.col("share") >= F.lit(min_share)))
+            .select(key, "rows", "share", *[c for c in counts.columns if c not in (key, "_all", "rows")]))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
