@@ -124,6 +124,19 @@ def test_changing_rules_and_follow_ups(spark):
     assert got == {at(3): (1, 1, "v1"), at(5): (3, 2, "v2"), at(8): (3, 2, "v2")}
 
 
+def test_follow_ups_of_repeats_and_nulls(spark):
+    changes = [(1, at(1), "a", None), (1, at(1), "a", None), (2, at(2), None, "n"), (3, at(9000), "b", "w")]
+    rules = spark.createDataFrame(changes, "rule_seq long, changed_at timestamp, rule_key string, rule_value string").distinct()
+    rows = [(1, at(2), "a"), (1, at(2), "a"), (2, at(2), "a"), (3, at(3), None), (4, None, "a"), (5, at(9000), "a"), (6, at(9001), "b")]
+    events = spark.createDataFrame(rows, "event_id long, event_ts timestamp, order_key string")
+    m = match_events(rules, events)
+    assert sorted((r["event_id"], r["order_key"], r["event_ts"], r["rule_seq"], r["rule_value"]) for r in m.collect()) == [
+        (1, "a", at(2), 1, None), (2, "a", at(2), 1, None), (5, "a", at(9000), 1, None), (6, "b", at(9001), 3, "w")]
+    got = sorted(tuple(r) for r in follow_ups(rules, m).collect())
+    assert got == [("a", at(4), 2, 2, None), ("a", at(9002), 3, 3, None), ("b", at(9003), 3, 3, "w")]
+    assert follow_ups(rules, m.limit(0)).collect() == []
+
+
 def _placed(df):
     return {r["id"]: r["partition"] for r in with_partition(df).collect()}
 

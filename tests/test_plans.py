@@ -42,3 +42,15 @@ def test_global_alerts_spread_hits_by_time_bucket(spark, sf001):
 def test_rule_match_scans_by_key_and_bucket(spark, sf001):
     plan = plan_text(rules.rule_match(spark, sf001))
     assert any("hashpartitioning(_key" in line and "_bucket" in line for line in plan.splitlines())
+
+
+def test_both_branches_of_the_rule_scan_share_a_shuffle(spark, sf001):
+    matches = rules.rule_match(spark, sf001)
+    matches.collect()
+    final = plan_text(matches).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
+def test_follow_up_times_are_shuffled_for_the_scans_alone(spark, sf001):
+    plan = plan_text(rules.rule_follow_ups(spark, sf001))
+    assert "hashpartitioning(_bucket" in plan and "hashpartitioning(order_key" not in plan
