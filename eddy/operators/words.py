windowed_word_count: shuffle lines instead of their words

Symptom: windowed_word_count moved over five times the size of its input through shuffles.
Evidence: Words were counted before the shuffle, but few come twice in 5 seconds: 3.48 million rows left for 3.28 million results, 58 of the 85 MB.
Fix: The lines of a window go to one task and are counted there. Only windows of over 10,000 lines are still counted in parts, so that a busy window is spread over many tasks.
Effect: at 1 GB of input CPU 269 -> 296 s, shuffle 0.89 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 377 -> 117 MB; at 6 GB of input CPU 936 -> 842 s, shuffle 5.08 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.05 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 906 -> 252 MB; with hot keys, at 1 GB of input CPU 279 -> 286 s, shuffle 0.89 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 377 -> 117 MB.

@@ -9,6 +9,7 @@ words costs one partial count per task, not one row per occurrence.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 from eddy.functions.text import words
 from eddy.functions.time import floor_time, plus
 
+#: A window with more lines than this is too much for one task.
+BUSY_LINES = 10_000
+#: Most windows treated as busy, so that their list stays small however many lines there are.
+BUSY_WINDOWS = 10_000
+
 
 def distinct_lines(lines: DataFrame, id_col: str = "line_id", line: str = "line",
                    cols: Sequence[str] = ("arrived_at",)) -> DataFrame:
@@ -39,11 +45,30 @@ def with_text(counts: DataFrame) -> DataFrame:
     return counts.withColumn("text", F.concat(F.col("word"), F.lit(" : "), F.col("count").cast("string")))
 
 
-def windowed_counts(lines: DataFrame, time: str, size: str) -> DataFrame:
-    """Word counts per epoch-aligned window of ``size`` on ``time``: ``window_start, window_end, word, count``."""
-    tokens = tokenize(lines.withColumn("window_start", floor_time(F.col(time), size)), keep=["window_start"])
-    counts = count_words(tokens, by=["window_start"])
-    return counts.select("window_start", plus(F.col("window_start"), size).alias("window_end"), "word", "count")
+def busy_windows(lines: DataFrame, time: str, size: str) -> DataFrame:
+    """The ``window_start`` of windows with over :data:`BUSY_LINES` lines, at most the :data:`BUSY_WINDOWS` largest."""
+    sizes = lines.groupBy(floor_time(F.col(time), size).alias("window_start")).agg(F.count(F.lit(1)).alias("_lines"))
+    return sizes.where(F.col("_lines") > BUSY_LINES).orderBy(F.desc("_lines")).limit(BUSY_WINDOWS).select("window_start")
+
+
+def windowed_counts(lines: DataFrame, time: str, size: str, busy: DataFrame | None = None) -> DataFrame:
+    """Word counts per epoch-aligned window of ``size`` on ``time``: ``window_start, window_end, word, count``.
+
+    Few words come twice in a short window, so counts are hardly fewer than
+    words, and larger than the lines. Given the :func:`busy_windows`, the lines
+    of every other window are therefore sent to one task and counted there. In
+    busy windows words do repeat: they are counted where they are, then sent.
+    """
+    lines = lines.withColumn("window_start", floor_time(F.col(time), size))
+    parts = [lines]
+    if busy is not None:
+        # Both steps of a count hold the words of a task, so a task gets half as many lines.
+        tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = [lines.join(F.broadcast(busy), "window_start", "left_anti").repartition(tasks, "window_start"),
+                 lines.join(F.broadcast(busy), "window_start", "left_semi")]
+    counts = [count_words(tokenize(part, keep=["window_start"]), by=["window_start"]) for part in parts]
+    return reduce(DataFrame.union, counts).select(
+        "window_start", plus(F.col("window_start"), size).alias("window_end"), "word", "count")
 
 
 def top_k(counts: DataFrame, group: Sequence[str], k: int, count: str = "count", item: str = "word") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import floor_time
-from eddy.operators.words import (count_words, distinct_lines, distinct_words, heavy_hitters, tokenize,
-                                  top_k, windowed_counts, with_text)
+from eddy.operators.words import (busy_windows, count_words, distinct_lines, distinct_words, heavy_hitters,
+                                  tokenize, top_k, windowed_counts, with_text)
 from eddy.session import new_folder
 from eddy.sources.lines import read_lines, write_lines
 from eddy.sources.tables import load_table
@@ -34,7 +34,8 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def windowed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 5-second window of line arrival."""
-    return windowed_counts(_lines(spark, base_dir), "arrived_at", WINDOW)
+    busy = busy_windows(load_table(spark, base_dir, "text_lines"), "arrived_at", WINDOW)
+    return windowed_counts(_lines(spark, base_dir), "arrived_at", WINDOW, busy)
 
 
 def top_words_per_window(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from eddy.functions.text import words
+from eddy.operators import words as words_module
 from eddy.operators.alerts import threshold_alerts
 from eddy.operators.distribute import gather, rebalance, replicate, route, with_partition
 from eddy.operators.lookup import dimension, enrich
 from eddy.operators.rules import follow_ups, match_events
 from eddy.operators.words import windowed_counts
 from eddy.plans.alerts import keyed_reading_alerts, unkeyed_reading_alerts
+from eddy.plans.text import windowed_word_count
+from eddy.sources.tables import SCHEMAS
 
 # Naive datetimes are UTC instants here: the session and this process both run on UTC.
 T0 = dt.datetime(2026, 5, 4)
@@ -51,6 +55,15 @@ def test_five_second_windows(spark):
     assert got == {(at(0), "a"): 2, (at(0), "b"): 2, (at(5), "a"): 1}
 
 
+@pytest.mark.parametrize("most", [0, 2, 10_000])
+def test_windows_count_the_same_busy_or_not(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(words_module, "BUSY_LINES", most)
+    rows = [(1, at(0), "a b a"), (1, at(0), "a b a"), (2, at(4), "b"), (3, at(4), ""), (4, at(5), "a"), (5, at(6), None), (6, None, "a")]
+    spark.createDataFrame([(i, t, None, line) for i, t, line in rows], SCHEMAS["text_lines"]).write.parquet(f"{tmp_path}/text_lines.parquet")
+    got = Counter((r["window_start"], r["window_end"], r["word"], r["count"]) for r in windowed_word_count(spark, str(tmp_path)).collect())
+    assert got == Counter([(at(0), at(5), "a", 2), (at(0), at(5), "b", 2), (at(0), at(5), "", 1), (at(5), at(10), "a", 1), (None, None, "a", 1)])
+
+
 def _readings(spark, rows):
     """rows: (seq, key, value) with arrival one second apart; reading_id = seq."""
     data = [(seq, key, value, at(seq), at(seq)) for seq, key, value in rows]

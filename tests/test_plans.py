@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
-from eddy.plans import alerts, people, rules
+from eddy.plans import alerts, people, rules, text
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -54,3 +55,11 @@ def test_both_branches_of_the_rule_scan_share_a_shuffle(spark, sf001):
 def test_follow_up_times_are_shuffled_for_the_scans_alone(spark, sf001):
     plan = plan_text(rules.rule_follow_ups(spark, sf001))
     assert "hashpartitioning(_bucket" in plan and "hashpartitioning(order_key" not in plan
+
+
+def test_windows_are_sent_lines_and_not_words(spark, sf001):
+    counts = text.windowed_word_count(spark, sf001)
+    counts.collect()
+    final = plan_text(counts, "simple").split("== Initial Plan ==")[0]
+    assert re.search(r"hashpartitioning\(window_start#\d+, \d+\)", final)
+    assert not re.search(r"hashpartitioning\([^)]*word#", final)
